@@ -11,3 +11,18 @@ the end-to-end jobs, each a function of ``(spark, source_dir)``.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_closures() -> None:
+    # Functions run by pandas UDFs are pickled with their code, so executors
+    # need not have dockflow installed.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_closures()

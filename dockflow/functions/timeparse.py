@@ -56,3 +56,14 @@ def add_hours(c, hours) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     h = F.lit(hours) if isinstance(hours, int) else hours
     return F.timestamp_add("HOUR", h, c)
+
+
+def ntz_lit(value) -> Column:
+    """A zone-less timestamp literal (``F.lit`` of a datetime would carry the session zone)."""
+    import datetime as dt
+
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.timeparse import hour_floor
+from dockflow.functions.timeparse import hour_floor, ntz_lit
 
 OD_COLUMNS = ("start_hour", "origin", "dest", "trips")
 
@@ -42,7 +42,7 @@ def scan_time_range(od: DataFrame, min_date: dt.date | str, max_date: dt.date |
     """
     lo = _midnight(min_date)
     hi = _midnight(max_date)
-    return od.where(F.col(ts_col).between(F.lit(lo), F.lit(hi)))
+    return od.where(F.col(ts_col).between(ntz_lit(lo), ntz_lit(hi)))
 
 
 def _midnight(d) -> dt.datetime:

@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``.sql`` file in this folder is named for the job it describes and runs
+over the raw tables registered as views under their own names. The tests
+compare the Spark jobs with these statements on small inputs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+ORACLE_SQL = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -22,17 +22,20 @@ def listed_trips(ws: Workspace) -> DataFrame:
     return harmonize_trips(listed_rows(ws.table("trip_records"), ws.table("file_manifest")))
 
 
+TRIP_INPUTS = ("trip_records", "file_manifest")
+
+
 def trips(ws: Workspace) -> DataFrame:
     """The trips table: listed rows whose start time parses."""
-    return split_quarantine(listed_trips(ws))[0]
+    return ws.staged("trips", lambda: split_quarantine(listed_trips(ws))[0], TRIP_INPUTS)
 
 
 def od(ws: Workspace) -> DataFrame:
-    return od_ops.od_hourly(trips(ws))
+    return ws.staged("od_hourly", lambda: od_ops.od_hourly(trips(ws)), TRIP_INPUTS)
 
 
 def flow(ws: Workspace) -> DataFrame:
-    return flow_ops.net_flow(od(ws))
+    return ws.staged("net_flow", lambda: flow_ops.net_flow(od(ws)), TRIP_INPUTS)
 
 
 def ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,11 +4,27 @@ from __future__ import annotations
 
 import hashlib
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.session import checkpoint_root, warehouse_root
-from dockflow.sources.store import is_complete
+from dockflow.sources.store import is_complete, params_key, write_table
+
+REUSE_CONF = "dockflow.stages.reuse"
+
+
+def _code_version() -> str:
+    """Hash of the library's source, so stage tables built by other code are never reused."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for p in sorted(root.rglob("*.py")):
+        h.update(p.relative_to(root).as_posix().encode())
+        h.update(p.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
 
 
 class Workspace:
@@ -25,6 +41,7 @@ class Workspace:
         self.tag = tag
         self.root = f"{(warehouse or warehouse_root(spark)).rstrip('/')}/{tag}"
         self.streams = f"{checkpoint_root(spark)}/dockflow-streams/{tag}"
+        self.reuse = spark.conf.get(REUSE_CONF, "true").lower() == "true"
 
     def source_path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
@@ -45,3 +62,29 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+    def fingerprint(self, name: str) -> str:
+        """Size, file count and modification time of a raw input table."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.source_path(name))
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+
+    def staged(self, name: str, build, inputs: tuple[str, ...]) -> DataFrame:
+        """An intermediate table, written once per version of its inputs and of the code.
+
+        ``build()`` returns the DataFrame; ``inputs`` names the raw tables it
+        depends on. Reading the written table back cuts the lineage, so later
+        steps and retried tasks start from Parquet rather than from the raw
+        inputs. With ``dockflow.stages.reuse=false`` nothing is written and
+        the plan is returned as built.
+        """
+        if not self.reuse:
+            return build()
+        key = params_key(stage=name, code=CODE_VERSION, **{t: self.fingerprint(t) for t in inputs})
+        path = self.path(f"stages/{name}/{key}")
+        if not is_complete(self.spark, path):
+            write_table(build(), path)
+        return self.spark.read.parquet(path)
