@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.operators.partitioning import spread
+
 # Two-sided 5% normal quantiles used by the confidence bands.
 Z95_BAND = 1.96
 Z95_TEST = 1.959964
@@ -171,7 +173,7 @@ def adf(series: DataFrame, value: str = "net") -> DataFrame:
         lags, nobs, stat, crit, ok = adf_one(pdf[value].to_numpy(dtype="float64"))
         return pd.DataFrame({"station": [pdf["station"].iloc[0]], "lags": [lags], "nobs": [nobs],
                              "stat": [stat], "crit_5pct": [crit], "stationary": [ok]})
-    return series.select("station", "ts", value).groupBy("station").applyInPandas(run, ADF_SCHEMA)
+    return spread(series.select("station", "ts", value), "station").groupBy("station").applyInPandas(run, ADF_SCHEMA)
 
 
 def decompose(series: DataFrame, period: int = 24, value: str = "net") -> DataFrame:
