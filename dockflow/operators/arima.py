@@ -56,8 +56,13 @@ class ArimaFit:
         return {n: float(b) for n, b in zip(self.names, self.beta)}
 
 
-def fit_arima(y, X=None, p=1, d=1, q=1, sp=0, sq=0, period=24, start: int | None = None) -> ArimaFit:
-    """Fit ARIMA(p, d, q)(sp, 0, sq, period) with optional regressors ``X`` (n x k)."""
+def fit_arima(y, X=None, p=1, d=1, q=1, sp=0, sq=0, period=24, start: int | None = None,
+              long_order: int | None = None, innovations: np.ndarray | None = None) -> ArimaFit:
+    """Fit ARIMA(p, d, q)(sp, 0, sq, period) with optional regressors ``X`` (n x k).
+
+    ``innovations`` (with its ``long_order``) lets an order search reuse one
+    long-autoregression residual series for every candidate.
+    """
     y = np.asarray(y, dtype="float64")
     z = np.diff(y, n=d) if d else y.copy()
     Xd = None
@@ -66,8 +71,9 @@ def fit_arima(y, X=None, p=1, d=1, q=1, sp=0, sq=0, period=24, start: int | None
     if X is not None and X.shape[1]:
         Xd = np.diff(X, n=d, axis=0) if d else X
     ar_lags, ma_lags = _lags(p, sp, period), _lags(q, sq, period)
-    long_order = max(10, (max(ar_lags + ma_lags) if ar_lags or ma_lags else 0) + 2)
-    e = _long_ar_residuals(z, long_order)
+    if long_order is None:
+        long_order = max(10, (max(ar_lags + ma_lags) if ar_lags or ma_lags else 0) + 2)
+    e = innovations if innovations is not None else _long_ar_residuals(z, long_order)
     first = max([0] + ar_lags + ma_lags) + long_order
     if start is not None:
         first = max(first, start)
@@ -95,8 +101,12 @@ def fit_arima(y, X=None, p=1, d=1, q=1, sp=0, sq=0, period=24, start: int | None
 
 def stepwise_search(y, X=None, d=1, period=24, max_p=7, max_q=7, max_sp=1, max_sq=1, seasonal=True):
     """Stepwise AIC search over (p, q, sp, sq); returns (best fit, models tried)."""
-    start = max(_lags(max_p, max_sp, period) + _lags(max_q, max_sq, period) + [0]) + \
-        max(10, max(_lags(max_p, max_sp, period) + _lags(max_q, max_sq, period) + [0]) + 2)
+    top = max(_lags(max_p, max_sp, period) + _lags(max_q, max_sq, period) + [0])
+    long_order = max(10, top + 2)
+    start = top + long_order
+    y = np.asarray(y, dtype="float64")
+    z = np.diff(y, n=d) if d else y
+    shared = _long_ar_residuals(z, long_order)
     cache: dict[tuple, ArimaFit | None] = {}
 
     def get(o):
@@ -106,7 +116,7 @@ def stepwise_search(y, X=None, d=1, period=24, max_p=7, max_q=7, max_sp=1, max_s
             if not seasonal and (sp or sq):
                 ok = False
             try:
-                cache[o] = fit_arima(y, X, p, d, q, sp, sq, period, start) if ok else None
+                cache[o] = fit_arima(y, X, p, d, q, sp, sq, period, start, long_order, shared) if ok else None
             except (ValueError, np.linalg.LinAlgError):
                 cache[o] = None
         return cache[o]

@@ -134,18 +134,21 @@ def adf_one(y: np.ndarray, max_lag: int | None = None):
             cols.append(dy[idx - j])
         return dy[idx], np.column_stack(cols)
 
+    # Every candidate uses the common sample, so one cross-product matrix of
+    # the largest design serves all of them: each fit is a small solve.
+    target, X_all = design(max_lag, max_lag)
+    G = X_all.T @ X_all
+    c = X_all.T @ target
+    yy = float(target @ target)
+    m = len(target)
     best_p, best_aic = 0, np.inf
     for p in range(0, max_lag + 1):
-        target, X = design(p, max_lag)
-        if len(target) <= X.shape[1]:
+        k = 3 + p
+        if m <= k:
             continue
-        _, resid = _ols(target, X)
-        m = len(target)
-        sigma2 = float(resid @ resid) / m
-        if sigma2 <= 0:
-            aic = -np.inf
-        else:
-            aic = m * (np.log(2 * np.pi * sigma2) + 1) + 2 * X.shape[1]
+        beta = np.linalg.lstsq(G[:k, :k], c[:k], rcond=None)[0]
+        sigma2 = max(yy - float(beta @ c[:k]), 0.0) / m
+        aic = -np.inf if sigma2 <= 0 else m * (np.log(2 * np.pi * sigma2) + 1) + 2 * k
         if aic < best_aic:
             best_aic, best_p = aic, p
     target, X = design(best_p, best_p)

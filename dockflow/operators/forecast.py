@@ -80,7 +80,7 @@ def smoothing_fitted(y: np.ndarray, alpha: float, gamma: float, m: int = WEEK) -
 def fit_smoothing(y: np.ndarray, m: int = WEEK):
     """Grid search refined twice around the best pair; returns (alpha, gamma, sse, level, season)."""
     best = None
-    centre, half, steps = (0.5, 0.5), 0.5, 21
+    centre, half, steps = (0.5, 0.5), 0.5, 11
     for _ in range(3):
         a_axis = np.clip(np.linspace(centre[0] - half, centre[0] + half, steps), 0.0, 1.0)
         g_axis = np.clip(np.linspace(centre[1] - half, centre[1] + half, steps), 0.0, 1.0)

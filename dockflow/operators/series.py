@@ -51,8 +51,10 @@ def station_dataset(flow: DataFrame, covariates: DataFrame) -> DataFrame:
             .select("station", F.explode(F.sequence(ntz_lit(lo), ntz_lit(hi), F.expr("interval 1 hour"))).alias("ts")))
     hours = covariates.where(F.col("ts").between(ntz_lit(lo), ntz_lit(hi)))
     net = flow.select("station", F.col("start_hour").alias("ts"), "net")
-    return (grid.join(F.broadcast(hours), "ts")
-            .join(net, ["station", "ts"], "left")
+    # Join the narrow (station, ts) grid with the sparse flow first, so only
+    # three columns are shuffled; the wide covariates are added map-side.
+    filled = grid.join(net, ["station", "ts"], "left")
+    return (filled.join(F.broadcast(hours), "ts")
             .select("station", "ts", split_label("ts").alias("split"),
                     F.coalesce("net", F.lit(0)).cast("bigint").alias("net"), *COVARIATE_COLUMNS))
 

@@ -135,8 +135,11 @@ def lag_regression_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",
                          regParam=1e-6, solver="normal"),
     ])
-    train = rows.where(F.col("split") == "train").withColumn("label", F.col("net").cast("double"))
+    # The fit makes several passes (statistics, normal equations); keep the
+    # windowed training rows rather than recomputing them for each pass.
+    train = rows.where(F.col("split") == "train").withColumn("label", F.col("net").cast("double")).persist()
     model = pipeline.fit(train)
+    train.unpersist()
     model.write().overwrite().save(ws.path("lag_regression_model"))
     pred = model.transform(rows.where(F.col("split") == "validation"))
     return pred.select("station", "ts", F.col("net").alias("actual"), "prediction")
