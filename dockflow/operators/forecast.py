@@ -221,3 +221,42 @@ def compare_models(candidates: dict[str, DataFrame], validation: DataFrame, hour
         scored = s if scored is None else scored.unionByName(s)
     w = Window.partitionBy("station").orderBy(F.col("rmse").asc(), F.col("model").asc())
     return scored.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def lag_features(dataset: DataFrame, covariates, steps: int = 24) -> DataFrame:
+    """The previous ``steps`` net values (the sequence window's net entries) plus current covariates."""
+    w = Window.partitionBy("station").orderBy("ts")
+    lags = [F.lag("net", k).over(w).cast("double").alias(f"lag_{k}") for k in range(1, steps + 1)]
+    # Missing weather readings enter the model as 0.
+    covs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in covariates]
+    return (dataset.select("station", "ts", "split", "net", *lags, *covs)
+            .where(F.col(f"lag_{steps}").isNotNull()))
+
+
+def lag_regression(dataset: DataFrame, covariates, model_path: str | None = None, steps: int = 24) -> DataFrame:
+    """Fit one MLlib linear regression on training rows, predict validation rows.
+
+    Returns (station, ts, actual, prediction) for every validation row with a
+    full window; the model never sees a validation row's own net or later
+    values. The fitted pipeline is saved to ``model_path`` when given.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    rows = lag_features(dataset, covariates, steps)
+    feature_cols = [f"lag_{k}" for k in range(1, steps + 1)] + list(covariates)
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=feature_cols, outputCol="features", handleInvalid="keep"),
+        LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",
+                         regParam=1e-6, solver="normal"),
+    ])
+    # The fit makes several passes (statistics, normal equations); keep the
+    # windowed training rows rather than recomputing them for each pass.
+    train = rows.where(F.col("split") == "train").withColumn("label", F.col("net").cast("double")).persist()
+    model = pipeline.fit(train)
+    train.unpersist()
+    if model_path:
+        model.write().overwrite().save(model_path)
+    pred = model.transform(rows.where(F.col("split") == "validation"))
+    return pred.select("station", "ts", F.col("net").alias("actual"), "prediction")

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,16 +108,6 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.compare_models(candidates, ds.where(F.col("split") == "validation"), COMPARE_HOURS)
 
 
-def _lag_features(ds: DataFrame, steps: int = 24) -> DataFrame:
-    """The previous ``steps`` net values (as in the sequence windows) plus current covariates."""
-    w = ser.by_station()
-    lags = [F.lag("net", k).over(w).cast("double").alias(f"lag_{k}") for k in range(1, steps + 1)]
-    # Missing weather readings enter the model as 0.
-    covs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in COVARIATE_COLUMNS]
-    return (ds.select("station", "ts", "split", "net", *lags, *covs)
-            .where(F.col(f"lag_{steps}").isNotNull()))
-
-
 def lag_regression_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """One linear model over all stations: next-hour net from the last 24 hours and covariates.
 
@@ -128,21 +115,7 @@ def lag_regression_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     their own windows. The fitted pipeline is saved with the stage tables.
     """
     ws = Workspace(spark, source_dir)
-    rows = _lag_features(series_jobs.dataset(ws))
-    feature_cols = [f"lag_{k}" for k in range(1, 25)] + list(COVARIATE_COLUMNS)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=feature_cols, outputCol="features", handleInvalid="keep"),
-        LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",
-                         regParam=1e-6, solver="normal"),
-    ])
-    # The fit makes several passes (statistics, normal equations); keep the
-    # windowed training rows rather than recomputing them for each pass.
-    train = rows.where(F.col("split") == "train").withColumn("label", F.col("net").cast("double")).persist()
-    model = pipeline.fit(train)
-    train.unpersist()
-    model.write().overwrite().save(ws.path("lag_regression_model"))
-    pred = model.transform(rows.where(F.col("split") == "validation"))
-    return pred.select("station", "ts", F.col("net").alias("actual"), "prediction")
+    return fc.lag_regression(series_jobs.dataset(ws), COVARIATE_COLUMNS, ws.path("lag_regression_model"))
 
 
 def _train_with_covariates(ws: Workspace) -> DataFrame:

@@ -93,3 +93,24 @@ def test_compare_models_ranks_by_rmse(spark):
                                 "station string, ts timestamp_ntz, forecast double")
     out = {r.model: r for r in fc.compare_models({"z_good": good, "a_bad": bad}, val, 168).collect()}
     assert out["z_good"].rank == 1 and out["a_bad"].rank == 2 and out["a_bad"].rmse == 2.0
+
+
+def test_lag_regression_beats_day_ago_baseline_on_held_out_hours(spark):
+    # Made-up panel: two stations with a daily cycle plus noise and one covariate.
+    rng = np.random.default_rng(12)
+    rows = []
+    for s, amp in (("a", 3.0), ("b", 1.5)):
+        for i in range(24 * 40):
+            ts = T0 + dt.timedelta(hours=i)
+            x = float(rng.normal())
+            y = int(round(amp * np.sin(2 * np.pi * i / 24) + 0.8 * x + rng.normal(0, 0.5)))
+            rows.append((s, ts, "train" if i < 24 * 30 else "validation", y, x))
+    ds = spark.createDataFrame(rows, "station string, ts timestamp_ntz, split string, net bigint, temp double")
+    pred = fc.lag_regression(ds, ("temp",)).toPandas()
+    assert len(pred) == 2 * 24 * 10
+    rmse = float(np.sqrt(np.mean((pred["prediction"] - pred["actual"]) ** 2)))
+    lagged = ds.toPandas().sort_values(["station", "ts"])
+    lagged["day_ago"] = lagged.groupby("station")["net"].shift(24)
+    val = lagged[lagged["split"] == "validation"]
+    base = float(np.sqrt(np.mean((val["day_ago"] - val["net"]) ** 2)))
+    assert rmse <= base
