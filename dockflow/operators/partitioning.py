@@ -16,3 +16,16 @@ def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFram
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *keys)
+
+
+def ensure_parallel(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A large input is split by the file reader and is returned untouched; a
+    table stored as one unsplittable row group would otherwise be parsed by a
+    single task. The check only plans the scan; it reads no data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockflow.operators import flow as flow_ops
 from dockflow.operators import od as od_ops
 from dockflow.operators import profile as profile_ops
+from dockflow.operators.partitioning import ensure_parallel
 from dockflow.plans.workspace import Workspace
 from dockflow.sources.store import materialize, write_table
 from dockflow.sources.trips import TRIP_COLUMNS, harmonize_trips, listed_rows, split_quarantine
@@ -17,9 +18,13 @@ RANGE_MIN_DATE = "2021-06-01"
 RANGE_MAX_DATE = "2021-06-30"
 
 
+def raw_trips(ws: Workspace) -> DataFrame:
+    return ensure_parallel(ws.table("trip_records"))
+
+
 def listed_trips(ws: Workspace) -> DataFrame:
     """Harmonised rows of every manifest-listed extract, before quarantine."""
-    return harmonize_trips(listed_rows(ws.table("trip_records"), ws.table("file_manifest")))
+    return harmonize_trips(listed_rows(raw_trips(ws), ws.table("file_manifest")))
 
 
 TRIP_INPUTS = ("trip_records", "file_manifest")
@@ -118,7 +123,7 @@ def hourly_od_norms(spark: SparkSession, source_dir: str) -> DataFrame:
 def trip_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule breaks per file over every raw row, listed in the manifest or not."""
     ws = Workspace(spark, source_dir)
-    return profile_ops.trip_quality_report(harmonize_trips(ws.table("trip_records")))
+    return profile_ops.trip_quality_report(harmonize_trips(raw_trips(ws)))
 
 
 def trip_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
