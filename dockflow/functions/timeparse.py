@@ -10,39 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts of trip start and end times, as regular expressions with
-# fields in the order day, month, year, hour, minute[, second] for the
-# day-first form and year, month, day, hour, minute for the ISO-like form.
-DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})(?::(\d{2}))?$"
-ISO_MINUTE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
+# Accepted fixed-width layouts, each as (pattern, 1-based positions of year,
+# month, day, hour, minute and second; None when the layout has no seconds).
+DAY_FIRST_SECONDS = (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$", (7, 4, 1, 12, 15, 18))
+DAY_FIRST = (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$", (7, 4, 1, 12, 15, None))
+ISO_MINUTE = (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$", (1, 6, 9, 12, 15, None))
 # Feeds stamp hours and sun times as 2021-01-01T08:03.
-FEED_MINUTE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$"
+FEED_MINUTE = (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$", (1, 6, 9, 12, 15, None))
+TRIP_LAYOUTS = (DAY_FIRST_SECONDS, DAY_FIRST, ISO_MINUTE)
 
 
-def _field(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+def _assemble(c: Column, layout) -> Column:
+    """One regular-expression check of the layout, then fields read by position."""
+    pattern, (y, mo, d, h, mi, sec) = layout
 
+    def field(pos, width=2):
+        return F.substring(c, pos, width).try_cast("int")
 
-def _assemble(c: Column, pattern: str, order: tuple[int, ...], has_seconds: bool) -> Column:
-    y, mo, d, h, mi = (_field(c, pattern, i) for i in order)
-    sec = F.coalesce(_field(c, pattern, 6), F.lit(0)) if has_seconds else F.lit(0)
-    ok = c.rlike(pattern)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))
+    seconds = field(sec) if sec else F.lit(0)
+    ts = F.try_make_timestamp_ntz(field(y, 4), field(mo), field(d), field(h), field(mi), seconds)
+    return F.when(c.rlike(pattern), ts)
 
 
 def parse_trip_timestamp(c) -> Column:
     """Trip time from ``dd/MM/yyyy HH:mm[:ss]`` or ``yyyy-MM-dd HH:mm``; other text gives null."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(
-        _assemble(c, DAY_FIRST, (3, 2, 1, 4, 5), True),
-        _assemble(c, ISO_MINUTE, (1, 2, 3, 4, 5), False),
-    )
+    return F.coalesce(*[_assemble(c, layout) for layout in TRIP_LAYOUTS])
 
 
 def parse_feed_minute(c) -> Column:
     """Feed time such as ``2021-01-01T08:03``; other text gives null."""
     c = F.col(c) if isinstance(c, str) else c
-    return _assemble(c, FEED_MINUTE, (1, 2, 3, 4, 5), False)
+    return _assemble(c, FEED_MINUTE)
 
 
 def hour_floor(c) -> Column:

@@ -77,44 +77,98 @@ def smoothing_fitted(y: np.ndarray, alpha: float, gamma: float, m: int = WEEK) -
     return out
 
 
-def fit_smoothing(y: np.ndarray, m: int = WEEK):
-    """Grid search refined twice around the best pair; returns (alpha, gamma, sse, level, season)."""
-    best = None
-    centre, half, steps = (0.5, 0.5), 0.5, 11
+def smoothing_sse_many(Y: np.ndarray, alphas: np.ndarray, gammas: np.ndarray, m: int = WEEK):
+    """:func:`smoothing_sse` for S equal-length series at once; alphas, gammas are (S, G)."""
+    S, n = Y.shape
+    l0 = Y[:, :m].mean(axis=1)
+    season = np.repeat((Y[:, :m] - l0[:, None]).T[:, :, None], alphas.shape[1], axis=2)  # (m, S, G)
+    level = np.repeat(l0[:, None], alphas.shape[1], axis=1)
+    sse = np.zeros_like(alphas)
+    one_a, one_g = 1 - alphas, 1 - gammas
+    for t in range(m, n):
+        slot = t % m
+        s_old = season[slot]
+        y = Y[:, t:t + 1]
+        dev = y - s_old
+        err = dev - level
+        sse += err * err
+        level = alphas * dev + one_a * level
+        season[slot] = gammas * (y - level) + one_g * s_old
+    order = [(n - m + j) % m for j in range(m)]
+    return sse, level, season[order]  # season: (m, S, G) in position order
+
+
+def fit_smoothing_many(Y: np.ndarray, m: int = WEEK):
+    """Best (alpha, gamma) per series by a grid refined twice around each series' best pair.
+
+    Returns arrays alpha, gamma, sse, level of shape (S,) and season (S, m).
+    """
+    S = Y.shape[0]
+    centre = np.full((S, 2), 0.5)
+    half, steps = 0.5, 11
+    best_sse = np.full(S, np.inf)
+    best = np.zeros((S, 2))
+    best_level = np.zeros(S)
+    best_season = np.zeros((S, m))
+    rows = np.arange(S)
     for _ in range(3):
-        a_axis = np.clip(np.linspace(centre[0] - half, centre[0] + half, steps), 0.0, 1.0)
-        g_axis = np.clip(np.linspace(centre[1] - half, centre[1] + half, steps), 0.0, 1.0)
-        aa, gg = np.meshgrid(np.unique(a_axis), np.unique(g_axis), indexing="ij")
-        alphas, gammas = aa.ravel(), gg.ravel()
-        sse, level, season = smoothing_sse(y, alphas, gammas, m)
-        i = int(np.argmin(sse))
-        if best is None or sse[i] <= best[2]:
-            best = (float(alphas[i]), float(gammas[i]), float(sse[i]), float(level[i]), season[i].copy())
-        centre = (best[0], best[1])
-        half = half / 5.0
-        steps = 11
-    return best
+        offs = np.linspace(-half, half, steps)
+        da, dg = np.meshgrid(offs, offs, indexing="ij")
+        alphas = np.clip(centre[:, :1] + da.ravel()[None, :], 0.0, 1.0)
+        gammas = np.clip(centre[:, 1:] + dg.ravel()[None, :], 0.0, 1.0)
+        sse, level, season = smoothing_sse_many(Y, alphas, gammas, m)
+        i = np.argmin(sse, axis=1)
+        better = sse[rows, i] <= best_sse
+        best_sse = np.where(better, sse[rows, i], best_sse)
+        best[better] = np.stack([alphas[rows, i], gammas[rows, i]], axis=1)[better]
+        best_level = np.where(better, level[rows, i], best_level)
+        best_season[better] = season[:, rows, i].T[better]
+        centre = best.copy()
+        half /= 5.0
+    return best[:, 0], best[:, 1], best_sse, best_level, best_season
+
+
+def fit_smoothing(y: np.ndarray, m: int = WEEK):
+    """Single-series form of :func:`fit_smoothing_many`: (alpha, gamma, sse, level, season)."""
+    a, g, sse, level, season = fit_smoothing_many(np.asarray(y, dtype="float64")[None, :], m)
+    return float(a[0]), float(g[0]), float(sse[0]), float(level[0]), season[0]
 
 
 def fit_station_models(train: DataFrame, version_ts, min_obs: int = 2 * WEEK, m: int = WEEK) -> DataFrame:
-    """One additive weekly-season smoothing model per station with at least ``min_obs`` rows."""
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts")
-        n = len(pdf)
-        if n < min_obs:
-            return pd.DataFrame(columns=[f.name for f in REGISTRY_SCHEMA.fields])
-        y = pdf["net"].to_numpy(dtype="float64")
-        alpha, gamma, sse, level, season = fit_smoothing(y, m)
-        # Map the last m seasonal states onto hour of week (Monday 00:00 = 0).
-        tail_ts = pd.to_datetime(pdf["ts"].to_numpy()[-m:])
-        how = (tail_ts.dayofweek * 24 + tail_ts.hour).to_numpy()
-        by_how = np.zeros(m)
-        by_how[how % m] = season
-        return pd.DataFrame({
-            "station": [pdf["station"].iloc[0]], "version_ts": [pd.Timestamp(version_ts)],
-            "last_ts": [pd.Timestamp(pdf["ts"].iloc[-1])], "alpha": [alpha], "gamma": [gamma],
-            "level": [level], "seasonal": [by_how.tolist()], "sse": [sse], "n_obs": [n]})
-    return spread(train.select("station", "ts", "net"), "station").groupBy("station").applyInPandas(fit, REGISTRY_SCHEMA)
+    """One additive weekly-season smoothing model per station with at least ``min_obs`` rows.
+
+    Stations are hash-partitioned and each task fits all of its stations
+    together: series of equal length are stacked so one vectorised pass of
+    the recursion serves every station and every candidate pair. A task
+    holds only its own stations' hourly series.
+    """
+    cols = [f.name for f in REGISTRY_SCHEMA.fields]
+
+    def fit(batches):
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(["station", "ts"], kind="stable")
+        out = []
+        for n, grp in pdf.groupby(pdf.groupby("station")["ts"].transform("size")):
+            if n < min_obs:
+                continue
+            stations = grp["station"].drop_duplicates().tolist()
+            Y = grp["net"].to_numpy(dtype="float64").reshape(len(stations), n)
+            ts = grp["ts"].to_numpy().reshape(len(stations), n)
+            alpha, gamma, sse, level, season = fit_smoothing_many(Y, m)
+            for s_idx, station in enumerate(stations):
+                tail = pd.to_datetime(ts[s_idx, -m:])
+                how = (tail.dayofweek * 24 + tail.hour).to_numpy()
+                by_how = np.zeros(m)
+                by_how[how % m] = season[s_idx]
+                out.append((station, pd.Timestamp(version_ts), pd.Timestamp(ts[s_idx, -1]), float(alpha[s_idx]),
+                            float(gamma[s_idx]), float(level[s_idx]), by_how.tolist(), float(sse[s_idx]), int(n)))
+        if out:
+            yield pd.DataFrame(out, columns=cols)
+
+    series = spread(train.select("station", "ts", "net"), "station").sortWithinPartitions("station", "ts")
+    return series.mapInPandas(fit, REGISTRY_SCHEMA)
 
 
 def newest_models(registry: DataFrame) -> DataFrame:

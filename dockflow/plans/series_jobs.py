@@ -14,11 +14,18 @@ from dockflow.sources.store import write_table
 DATASET_INPUTS = trip_jobs.TRIP_INPUTS + covariate_jobs.COVARIATE_INPUTS
 
 
+DATASET_COLUMNS = ("station", "ts", "split", "net") + ser.COVARIATE_COLUMNS
+
+
 def dataset(ws: Workspace) -> DataFrame:
-    """Dense station x hour table: net flow joined onto the encoded covariates."""
+    """Dense station x hour table: net flow joined onto the encoded covariates.
+
+    Stored partitioned by split, so jobs reading only training hours prune
+    the other partitions at the scan.
+    """
     return ws.staged("station_dataset",
                      lambda: ser.station_dataset(trip_jobs.flow(ws), covariate_jobs.covariates(ws)),
-                     DATASET_INPUTS)
+                     DATASET_INPUTS, partition_by="split").select(*DATASET_COLUMNS)
 
 
 def train(ws: Workspace) -> DataFrame:
@@ -26,11 +33,12 @@ def train(ws: Workspace) -> DataFrame:
 
 
 def build_station_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The model-ready dataset, written partitioned by split."""
+    """The model-ready dataset, written partitioned by split (its stage table is the dataset)."""
     ws = Workspace(spark, source_dir)
-    write_table(dataset(ws), ws.path("station_dataset"), partition_by="split")
-    df = ws.read("station_dataset")
-    return df.select("station", "ts", "split", *[c for c in df.columns if c not in ("station", "ts", "split")])
+    if not ws.reuse:
+        write_table(dataset(ws), ws.path("station_dataset"), partition_by="split")
+        return ws.read("station_dataset").select(*DATASET_COLUMNS)
+    return dataset(ws)
 
 
 def next_hour_target(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ class Workspace:
         status = fs.getFileStatus(p)
         return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
 
-    def staged(self, name: str, build, inputs: tuple[str, ...]) -> DataFrame:
+    def staged(self, name: str, build, inputs: tuple[str, ...], partition_by: str | None = None) -> DataFrame:
         """An intermediate table, written once per version of its inputs and of the code.
 
         ``build()`` returns the DataFrame; ``inputs`` names the raw tables it
@@ -86,5 +86,10 @@ class Workspace:
         key = params_key(stage=name, code=CODE_VERSION, **{t: self.fingerprint(t) for t in inputs})
         path = self.path(f"stages/{name}/{key}")
         if not is_complete(self.spark, path):
-            write_table(build(), path)
+            write_table(build(), path, partition_by=partition_by)
         return self.spark.read.parquet(path)
+
+    def stage_path(self, name: str, inputs: tuple[str, ...]) -> str:
+        """Folder of the current version of a stage table."""
+        key = params_key(stage=name, code=CODE_VERSION, **{t: self.fingerprint(t) for t in inputs})
+        return self.path(f"stages/{name}/{key}")
