@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.session import checkpoint_root, warehouse_root
+from dockflow.session import warehouse_root
 from dockflow.sources.store import is_complete, params_key, write_table
 
 REUSE_CONF = "dockflow.stages.reuse"
@@ -40,7 +40,8 @@ class Workspace:
         tag = hashlib.sha1(os.path.abspath(self.source_dir).encode()).hexdigest()[:12]
         self.tag = tag
         self.root = f"{(warehouse or warehouse_root(spark)).rstrip('/')}/{tag}"
-        self.streams = f"{checkpoint_root(spark)}/dockflow-streams/{tag}"
+        # A stream's checkpoint must travel with its sink, so both live here.
+        self.streams = f"{self.root}/_stream_checkpoints"
         self.reuse = spark.conf.get(REUSE_CONF, "true").lower() == "true"
 
     def source_path(self, name: str) -> str:
