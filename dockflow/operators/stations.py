@@ -119,3 +119,18 @@ def projected_availability(status: DataFrame, zones: DataFrame, forecasts: DataF
         F.least(F.col("projected"), F.col("num_docks").cast("double")))
     return out.select("station_id", "h", "ts", "num_bikes", "projected",
                       F.greatest(F.lit(0.0), upper).alias("clipped"))
+
+
+def station_capacity_trend(snapshots: DataFrame) -> DataFrame:
+    """Daily means of reported docks, usable docks, bikes and e-bikes per station.
+
+    Tracks fleet and dock changes over time: a station whose reported docks
+    drift away from bikes plus empty docks has broken or blocked docks.
+    """
+    return (snapshots.groupBy("station_id", F.to_date("captured_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("snapshots"),
+                 F.avg("num_docks_reported").alias("mean_docks_reported"),
+                 F.avg("num_docks").alias("mean_docks_usable"),
+                 F.avg("num_bikes").alias("mean_bikes"),
+                 F.avg("num_ebikes").alias("mean_ebikes"),
+                 F.avg(F.col("num_docks_reported") - F.col("num_docks")).alias("mean_unusable_docks")))

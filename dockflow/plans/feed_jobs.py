@@ -63,3 +63,8 @@ def projected_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     snaps = snapshots(ws)
     return st.projected_availability(st.current_station_status(snaps), st.station_zones(snaps),
                                      model_jobs.forecasts(ws))
+
+
+def station_capacity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily dock and fleet means per station from the snapshots."""
+    return st.station_capacity_trend(snapshots(Workspace(spark, source_dir)))

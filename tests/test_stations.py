@@ -60,3 +60,10 @@ def test_projection_is_clipped_to_capacity(spark):
                                                      fc, 4).collect()}
     assert [out[h].projected for h in (1, 2, 3, 4)] == [4.0, 12.0, -18.0, -18.0]
     assert [out[h].clipped for h in (1, 2, 3, 4)] == [4.0, 10.0, 0.0, 0.0]
+
+
+def test_capacity_trend(spark):
+    snaps = batch_snapshots(polls(spark))
+    rows = {r.station_id: r for r in st.station_capacity_trend(snaps).collect()}
+    assert rows["001"].snapshots == 2 and rows["001"].mean_bikes == 1.5
+    assert rows["001"].mean_docks_reported == 12.0 and rows["001"].mean_unusable_docks == 2.0
