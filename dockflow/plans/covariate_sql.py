@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) for the feed and calendar jobs, over the raw tables as views."""
 
-HOURLY_WEATHER_SQL = r"""
-WITH w AS (
+from dockflow.plans.trip_sql import TRIPS_CTE
+
+WEATHER_PARTS = r"""
+w AS (
     SELECT unnest(CAST(json_extract(payload, '$.hourly.time') AS VARCHAR[])) AS time,
            unnest(CAST(json_extract(payload, '$.hourly.temperature_2m') AS DOUBLE[])) AS temperature,
            unnest(CAST(json_extract(payload, '$.hourly.rain') AS DOUBLE[])) AS rainfall,
@@ -25,14 +27,18 @@ s AS (
 sd AS (
     SELECT CAST(sunrise AS DATE) AS date, min(sunrise) AS sunrise, min(sunset) AS sunset
     FROM s WHERE sunrise IS NOT NULL GROUP BY 1
+),
+weather AS (
+    SELECT wh.ts, wh.temperature, wh.rainfall, wh.snowfall, wh.cloudcover, wh.wind_speed, wh.wind_direction,
+           sd.sunrise, sd.sunset, (sd.sunrise <= wh.ts AND wh.ts < sd.sunset) AS daytime
+    FROM wh JOIN sd ON CAST(wh.ts AS DATE) = sd.date
 )
-SELECT wh.ts, wh.temperature, wh.rainfall, wh.snowfall, wh.cloudcover, wh.wind_speed, wh.wind_direction,
-       sd.sunrise, sd.sunset, (sd.sunrise <= wh.ts AND wh.ts < sd.sunset) AS daytime
-FROM wh JOIN sd ON CAST(wh.ts AS DATE) = sd.date
 """
 
-HOLIDAYS_CTE = r"""
-WITH feed AS (
+HOURLY_WEATHER_SQL = "WITH " + WEATHER_PARTS + "SELECT * FROM weather"
+
+HOLIDAY_PARTS = r"""
+feed AS (
     SELECT e.title AS title, TRY_CAST(e.date AS DATE) AS date, 0 AS priority, 'feed' AS source
     FROM (SELECT unnest(CAST(json_extract(payload, '$."england-and-wales".events')
                              AS STRUCT(title VARCHAR, date VARCHAR, notes VARCHAR, bunting BOOLEAN)[])) AS e
@@ -61,6 +67,8 @@ holidays AS (
 )
 """
 
+HOLIDAYS_CTE = "WITH " + HOLIDAY_PARTS
+
 HOLIDAY_CALENDAR_SQL = HOLIDAYS_CTE + "SELECT date, title, source FROM holidays"
 
 EVENT_CALENDAR_SQL = HOLIDAYS_CTE + r""",
@@ -89,7 +97,37 @@ SELECT title, start_date, end_date, location,
 FROM ev
 """
 
+DEMAND_PROFILE_SQL = TRIPS_CTE + "," + HOLIDAY_PARTS + r""",
+span AS (SELECT min(start_hour) AS lo, max(start_hour) AS hi FROM od),
+hours AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS start_hour FROM span),
+demand AS (
+    SELECT h.start_hour, coalesce(t.trips, 0) AS trips, CAST(h.start_hour AS DATE) IN (SELECT date FROM holidays) AS is_holiday
+    FROM hours h LEFT JOIN (SELECT start_hour, sum(trips) AS trips FROM od GROUP BY 1) t USING (start_hour)
+)
+SELECT 'hour_holiday' AS profile, CAST(hour(start_hour) AS INTEGER) AS hour, CAST(NULL AS INTEGER) AS weekday, is_holiday,
+       avg(trips) AS mean_trips, stddev_samp(trips) AS std_trips, CAST(count(*) AS BIGINT) AS hours
+FROM demand GROUP BY 2, 4
+UNION ALL
+SELECT 'weekday', CAST(NULL AS INTEGER), CAST(isodow(start_hour) - 1 AS INTEGER), CAST(NULL AS BOOLEAN),
+       avg(trips), stddev_samp(trips), CAST(count(*) AS BIGINT)
+FROM demand GROUP BY 3
+"""
+
+WEATHER_DEMAND_RESPONSE_SQL = TRIPS_CTE + "," + WEATHER_PARTS + r""",
+span AS (SELECT min(start_hour) AS lo, max(start_hour) AS hi FROM od),
+per_hour AS (SELECT start_hour, sum(trips) AS trips FROM od GROUP BY 1)
+SELECT CASE WHEN rainfall IS NULL THEN 'unknown' WHEN rainfall = 0 THEN 'dry' WHEN rainfall < 2.5 THEN 'light'
+            ELSE 'heavy' END AS rain_band,
+       CAST(floor(temperature / 5) * 5 AS INTEGER) AS temp_band,
+       CAST(count(*) AS BIGINT) AS hours, avg(CAST(coalesce(p.trips, 0) AS DOUBLE)) AS mean_departures
+FROM weather w JOIN span ON w.ts BETWEEN span.lo AND span.hi
+LEFT JOIN per_hour p ON p.start_hour = w.ts
+GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "demand_profile": DEMAND_PROFILE_SQL,
+    "weather_demand_response": WEATHER_DEMAND_RESPONSE_SQL,
     "hourly_weather": HOURLY_WEATHER_SQL,
     "holiday_calendar": HOLIDAY_CALENDAR_SQL,
     "event_calendar": EVENT_CALENDAR_SQL,

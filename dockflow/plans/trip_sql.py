@@ -4,16 +4,8 @@ Each constant states, independently of the Spark plan, what one job
 returns; the tests run both on small tables and compare them.
 """
 
-# Trips as ingested: listed .csv extracts, three layouts mapped by name,
-# rows without a parseable start time left out.
-TRIPS_CTE = r"""
-WITH keys AS (
-    SELECT DISTINCT regexp_replace(entry, '^\s+|\s+$', '', 'g') AS source_file
-    FROM file_manifest
-    WHERE lower(regexp_replace(entry, '^\s+|\s+$', '', 'g')) LIKE '%.csv'
-),
-parsed AS (
-    SELECT
+# The three extract layouts mapped by name onto one trip schema.
+PARSED_COLUMNS = r"""
         coalesce(TRY_CAST(rental_id AS BIGINT), TRY_CAST(number AS BIGINT)) AS rental_id,
         coalesce(TRY_CAST(duration AS DOUBLE), TRY_CAST(duration_seconds AS DOUBLE),
                  TRY_CAST(total_duration_ms AS DOUBLE) / 1000.0) AS duration_s,
@@ -35,7 +27,19 @@ parsed AS (
         coalesce(endstation_id, end_station_id, end_station_number) AS dest_id,
         coalesce(endstation_name, end_station_name, end_station) AS dest,
         source_file
-    FROM trip_records
+"""
+
+# Trips as ingested: listed .csv extracts, three layouts mapped by name,
+# rows without a parseable start time left out.
+TRIPS_CTE = r"""
+WITH keys AS (
+    SELECT DISTINCT regexp_replace(entry, '^\s+|\s+$', '', 'g') AS source_file
+    FROM file_manifest
+    WHERE lower(regexp_replace(entry, '^\s+|\s+$', '', 'g')) LIKE '%.csv'
+),
+parsed AS (
+    SELECT
+""" + PARSED_COLUMNS + r"""    FROM trip_records
     WHERE source_file IN (SELECT source_file FROM keys)
 ),
 trips AS (SELECT * FROM parsed WHERE start_ts IS NOT NULL),
@@ -170,7 +174,33 @@ SELECT CAST(o.code AS BIGINT) AS i, CAST(d.code AS BIGINT) AS j, CAST(h.code AS
 FROM od JOIN names o ON o.name = od.origin JOIN names d ON d.name = od.dest JOIN hours h ON h.start_hour = od.start_hour
 """
 
+TRIP_QUALITY_REPORT_SQL = r"""
+WITH parsed_all AS (
+    SELECT
+""" + PARSED_COLUMNS + r"""    FROM trip_records
+),
+flags AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY rental_id, duration_s, bike_id, start_ts, end_ts, origin_id, origin,
+                                           dest_id, dest, source_file) AS copy_no,
+           min(source_file) OVER (PARTITION BY rental_id) AS first_file
+    FROM parsed_all
+),
+broken AS (
+    SELECT source_file, 'missing_start_ts' AS rule FROM flags WHERE start_ts IS NULL
+    UNION ALL SELECT source_file, 'missing_duration' FROM flags WHERE duration_s IS NULL
+    UNION ALL SELECT source_file, 'long_duration' FROM flags WHERE duration_s >= 3600
+    UNION ALL SELECT source_file, 'nonpositive_duration' FROM flags WHERE duration_s <= 0
+    UNION ALL SELECT source_file, 'missing_origin' FROM flags WHERE origin IS NULL
+    UNION ALL SELECT source_file, 'missing_dest' FROM flags WHERE dest IS NULL
+    UNION ALL SELECT source_file, 'duplicate_row' FROM flags WHERE copy_no > 1
+    UNION ALL SELECT source_file, 'repeated_rental' FROM flags WHERE rental_id IS NOT NULL AND first_file < source_file
+)
+SELECT source_file, rule, CAST(count(*) AS BIGINT) AS rows FROM broken GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "trip_quality_report": TRIP_QUALITY_REPORT_SQL,
     "ingest_trip_files": INGEST_TRIP_FILES_SQL,
     "build_od_hourly": BUILD_OD_HOURLY_SQL,
     "build_net_flow": BUILD_NET_FLOW_SQL,
