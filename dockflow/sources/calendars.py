@@ -54,3 +54,19 @@ def dates_with_label(table: DataFrame, date_col: str, label_col: str) -> DataFra
     """One row per listed date with its smallest label; a repeated date counts once."""
     return (table.where(F.col(date_col).isNotNull())
             .groupBy(F.col(date_col).alias("date")).agg(F.min(label_col).alias(label_col)))
+
+
+# Declared schemas of the calendar sheets when they arrive as CSV files.
+CALENDAR_CSV_SCHEMAS = {
+    "holiday_sheet": "name string, holiday_date string, bank_holiday int",
+    "calendar_events": "title string, start_date string, end_date string, location string, "
+                       "latitude string, longitude string",
+    "school_breaks": "break_date date, school_holidays string",
+    "strike_days": "strike_date date, strike string",
+}
+
+
+def read_calendar_csv(spark, path: str, kind: str) -> DataFrame:
+    """Read one calendar sheet from CSV with its declared schema (header row skipped)."""
+    return (spark.read.schema(CALENDAR_CSV_SCHEMAS[kind]).option("header", True)
+            .option("dateFormat", "yyyy-MM-dd").csv(path))
