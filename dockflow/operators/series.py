@@ -44,10 +44,11 @@ def station_dataset(flow: DataFrame, covariates: DataFrame) -> DataFrame:
                 .join(covariates, "ts").select("station", "ts", F.lit("train").alias("split"),
                                                F.lit(0).cast("bigint").alias("net"), *COVARIATE_COLUMNS))
     lo, hi = span["lo"], span["hi"]
-    # The station list is tiny; spread it before expanding so the grid is
-    # generated by many tasks rather than one.
+    # The station list is tiny, and adaptive execution would merge its
+    # shuffle into one task; an explicit range split keeps the grid (and the
+    # writers after it) spread over many tasks.
     parts = int(flow.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grid = (flow.select("station").distinct().repartition(parts, "station")
+    grid = (flow.select("station").distinct().repartitionByRange(parts, "station")
             .select("station", F.explode(F.sequence(ntz_lit(lo), ntz_lit(hi), F.expr("interval 1 hour"))).alias("ts")))
     hours = covariates.where(F.col("ts").between(ntz_lit(lo), ntz_lit(hi)))
     net = flow.select("station", F.col("start_hour").alias("ts"), "net")
