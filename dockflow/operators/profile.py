@@ -63,58 +63,73 @@ def trip_distinct_counts(trips: DataFrame) -> DataFrame:
     return basic.unionByName(stations).select("measure", F.col("value").cast("bigint"))
 
 
-def exact_quantiles(df: DataFrame, column: str, probs, partitions: int | None = None) -> dict:
-    """Exact quantiles of one column, interpolated at position ``p (n - 1)``.
-
-    The column is range-partitioned and sorted, per-partition counts give
-    each partition its global offset, and each task then picks the values at
-    the wanted ranks while streaming its sorted rows. No task and not the
-    driver ever holds more than one partition's worth of values.
+def exact_quantiles_many(df: DataFrame, columns, probs, partitions: int | None = None) -> dict:
+    """Exact quantiles of several columns, interpolated at position ``p (n - 1)``.
+
+    The columns are stacked into (name, value) rows, range-partitioned and
+    sorted once; per-partition counts give each partition its offset within
+    every column, and each task then picks the values at the wanted ranks
+    while streaming its sorted rows. No task and not the driver ever holds
+    more than one partition's worth of values.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    columns = list(columns)
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in columns])).alias("x"))
+    values = stacked.select("x.name", "x.v").where(F.col("v").isNotNull())
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (values.repartitionByRange(n_parts, "v").sortWithinPartitions("v")
+    ordered = (values.repartitionByRange(n_parts, "name", "v").sortWithinPartitions("name", "v")
                .withColumn("pid", F.spark_partition_id()))
     # Freeze the partitioning so both passes see the same range boundaries.
     ordered = ordered.checkpoint(eager=True)
-    counts = {r["pid"]: r["c"] for r in ordered.groupBy("pid").agg(F.count(F.lit(1)).alias("c")).collect()}
-    n = sum(counts.values())
-    if n == 0:
-        return {p: None for p in probs}
-    offsets, acc = {}, 0
-    for pid in sorted(counts):
-        offsets[pid] = acc
-        acc += counts[pid]
-    wanted = sorted({r for p in probs for r in (int(p * (n - 1)), min(n - 1, int(p * (n - 1)) + 1))})
+    counts = ordered.groupBy("pid", "name").agg(F.count(F.lit(1)).alias("c")).collect()
+    totals, offsets = {c: 0 for c in columns}, {}
+    for r in sorted(counts, key=lambda r: (r["name"], r["pid"])):
+        offsets[(r["pid"], r["name"])] = totals[r["name"]]
+        totals[r["name"]] += r["c"]
+    wanted = {c: sorted({k for p in probs for k in (int(p * (totals[c] - 1)),
+                                                    min(totals[c] - 1, int(p * (totals[c] - 1)) + 1))})
+              for c in columns if totals[c] > 0}
 
     def pick(batches):
         import pandas as pd
-        seen = None
+        seen = {}
         for pdf in batches:
             if pdf.empty:
                 continue
             pid = int(pdf["pid"].iloc[0])
-            if seen is None:
-                seen = offsets[pid]
-            lo, hi = seen, seen + len(pdf)
-            hits = [r for r in wanted if lo <= r < hi]
-            if hits:
-                yield pd.DataFrame({"rank": hits, "v": pdf["v"].to_numpy()[[r - lo for r in hits]]})
-            seen = hi
-
-    picked = {r["rank"]: r["v"] for r in ordered.mapInPandas(pick, "rank long, v double").collect()}
+            for name, grp in pdf.groupby("name", sort=False):
+                lo = seen.get(name, offsets[(pid, name)])
+                hi = lo + len(grp)
+                hits = [k for k in wanted.get(name, ()) if lo <= k < hi]
+                if hits:
+                    vals = grp["v"].to_numpy()[[k - lo for k in hits]]
+                    yield pd.DataFrame({"name": name, "rank": hits, "v": vals})
+                seen[name] = hi
+
+    picked = {(r["name"], r["rank"]): r["v"]
+              for r in ordered.mapInPandas(pick, "name string, rank long, v double").collect()}
     out = {}
-    for p in probs:
-        pos = p * (n - 1)
-        lo = int(pos)
-        hi = min(n - 1, lo + 1)
-        frac = pos - lo
-        out[p] = picked[lo] + (picked[hi] - picked[lo]) * frac
+    for c in columns:
+        n = totals[c]
+        out[c] = {}
+        for p in probs:
+            if n == 0:
+                out[c][p] = None
+                continue
+            pos = p * (n - 1)
+            lo = int(pos)
+            hi = min(n - 1, lo + 1)
+            out[c][p] = picked[(c, lo)] + (picked[(c, hi)] - picked[(c, lo)]) * (pos - lo)
     return out
 
 
+def exact_quantiles(df: DataFrame, column: str, probs, partitions: int | None = None) -> dict:
+    """Exact quantiles of one column (see :func:`exact_quantiles_many`)."""
+    return exact_quantiles_many(df, [column], probs, partitions)[column]
+
+
 PROFILE_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType()),
     T.StructField("count", T.LongType()),
@@ -138,9 +153,10 @@ def profile_columns(spark: SparkSession, df: DataFrame, columns) -> DataFrame:
                  F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std"),
                  F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
     moments = df.agg(*aggs).first().asDict()
+    quartiles = exact_quantiles_many(df, columns, (0.25, 0.5, 0.75))
     rows = []
     for c in columns:
-        q = exact_quantiles(df, c, (0.25, 0.5, 0.75))
+        q = quartiles[c]
         std = moments[f"{c}__std"]
         rows.append((c, moments[f"{c}__count"], moments[f"{c}__nulls"], moments[f"{c}__mean"],
                      None if std is None or moments[f"{c}__count"] < 2 else float(std),
