@@ -169,7 +169,58 @@ SELECT station, ts, CAST(fc AS DOUBLE) AS forecast, net AS actual, CAST(fc - net
 FROM ranked WHERE pos >= floor(0.6 * n) + 3 AND pos - 3 >= 24
 """
 
+def _acf_cte(max_lag: int) -> str:
+    lags = ",\n".join(f"           yc * lag(yc, {k}) OVER (PARTITION BY station ORDER BY ts) AS p{k}"
+                       for k in range(1, max_lag + 1))
+    sums = ",\n".join(f"           coalesce(sum(p{k}), 0) AS s{k}" for k in range(1, max_lag + 1))
+    unpivot = "\n    UNION ALL ".join(f"SELECT station, n, s0, {k} AS lag, s{k} AS s FROM sums"
+                                      for k in range(1, max_lag + 1))
+    return DATASET_CTE + f""",
+centred AS (SELECT station, ts, net - avg(net) OVER (PARTITION BY station) AS yc FROM train),
+lagged AS (
+    SELECT station, yc,
+{lags}
+    FROM centred
+),
+sums AS (
+    SELECT station, count(*) AS n, sum(yc * yc) AS s0,
+{sums}
+    FROM lagged GROUP BY station
+),
+long AS (
+    {unpivot}
+),
+acf AS (
+    SELECT station, n, lag, CASE WHEN s0 <> 0 THEN s / s0 END AS acf FROM long
+),
+acf_cum AS (
+    SELECT *, coalesce(sum(acf * acf) OVER (PARTITION BY station ORDER BY lag
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cum
+    FROM acf
+)
+"""
+
+
+STATION_ACF_SQL = _acf_cte(48) + """
+SELECT station, CAST(lag AS INTEGER) AS lag, acf,
+       CASE WHEN acf IS NOT NULL THEN 1.96 * sqrt((1 + 2 * cum) / n) END AS band, CAST(n AS BIGINT) AS n
+FROM acf_cum
+"""
+
+STATION_SEASONALITY_SQL = _acf_cte(25) + """,
+peaks AS (
+    SELECT *, lag(acf) OVER (PARTITION BY station ORDER BY lag) AS prev,
+           lead(acf) OVER (PARTITION BY station ORDER BY lag) AS nxt
+    FROM acf_cum
+)
+SELECT station, CAST(lag AS INTEGER) AS period, acf,
+       coalesce(acf > prev AND acf > nxt AND abs(acf) > 1.959964 * sqrt((1 + 2 * cum) / n), FALSE) AS is_seasonal
+FROM peaks WHERE lag BETWEEN 2 AND 24
+"""
+
 REFERENCE_SQL = {
+    "station_acf": STATION_ACF_SQL,
+    "station_seasonality": STATION_SEASONALITY_SQL,
     "build_covariates": BUILD_COVARIATES_SQL,
     "future_covariates": FUTURE_COVARIATES_SQL,
     "build_station_dataset": BUILD_STATION_DATASET_SQL,

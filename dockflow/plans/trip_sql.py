@@ -199,7 +199,19 @@ broken AS (
 SELECT source_file, rule, CAST(count(*) AS BIGINT) AS rows FROM broken GROUP BY ALL
 """
 
+INCREMENTAL_TRIP_MERGE_SQL = TRIPS_CTE + """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY rental_id
+        ORDER BY source_file DESC, duration_s DESC NULLS LAST, bike_id DESC NULLS LAST, start_ts DESC NULLS LAST,
+                 end_ts DESC NULLS LAST, origin_id DESC NULLS LAST, origin DESC NULLS LAST,
+                 dest_id DESC NULLS LAST, dest DESC NULLS LAST) AS rn
+    FROM trips WHERE rental_id IS NOT NULL)
+WHERE rn = 1
+"""
+
 REFERENCE_SQL = {
+    "incremental_trip_merge": INCREMENTAL_TRIP_MERGE_SQL,
     "trip_quality_report": TRIP_QUALITY_REPORT_SQL,
     "ingest_trip_files": INGEST_TRIP_FILES_SQL,
     "build_od_hourly": BUILD_OD_HOURLY_SQL,

@@ -71,7 +71,12 @@ def trip_merge_stream(spark: SparkSession, source: str, manifest: DataFrame, tab
 
 
 def newest_per_rental(trips: DataFrame) -> DataFrame:
-    """One row per rental_id: the one whose source_file sorts last (by code point)."""
+    """One row per rental_id: the one whose source_file sorts last (by code point).
+
+    Rows of one rental in one file can still differ (a re-sent row with a
+    corrected duration, say); the largest row by the remaining columns in
+    schema order wins, so the choice never depends on arrival order.
+    """
     rest = [c for c in TRIP_COLUMNS if c not in ("rental_id", "source_file")]
     best = F.max(F.struct("source_file", *rest))
     return (trips.groupBy("rental_id").agg(best.alias("r"))
