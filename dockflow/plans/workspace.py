@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,12 +86,21 @@ class Workspace:
         if not self.reuse:
             return build()
         key = params_key(stage=name, code=CODE_VERSION, **{t: self.fingerprint(t) for t in inputs})
-        path = self.path(f"stages/{name}/{key}")
-        if not is_complete(self.spark, path):
-            write_table(build(), path, partition_by=partition_by)
+        base = self.path(f"stages/{name}")
+        done = self._complete_versions(base, key)
+        if done:
+            return self.spark.read.parquet(done[0])
+        # Every build writes its own folder, so two runs building the same
+        # stage at once never write into each other's files; readers take
+        # any completely written copy.
+        path = f"{base}/{key}-{uuid.uuid4().hex[:12]}"
+        write_table(build(), path, partition_by=partition_by)
         return self.spark.read.parquet(path)
 
-    def stage_path(self, name: str, inputs: tuple[str, ...]) -> str:
-        """Folder of the current version of a stage table."""
-        key = params_key(stage=name, code=CODE_VERSION, **{t: self.fingerprint(t) for t in inputs})
-        return self.path(f"stages/{name}/{key}")
+    def _complete_versions(self, base: str, key: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/{key}-*")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern) or []
+        paths = sorted(str(st.getPath().toString()) for st in found)
+        return [p for p in paths if is_complete(self.spark, p)]
