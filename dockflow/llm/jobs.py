@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockflow.llm import decontaminate, mixing, near_duplicates, quality, sharding
+from dockflow.llm import decontaminate, line_runs, mixing, near_duplicates, personal_data, quality, sharding
 
 #: Names of the shards that a corpus is dealt to.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -41,3 +42,14 @@ def shard_placement(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85 per cent of their three-word shingles."""
     return near_duplicates.group_near_duplicates(_table(spark, source_dir, "documents"), shingle=3, percent=85)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails, addresses and numbers that identify people, in every document."""
+    return personal_data.find_personal_data(_table(spark, source_dir, "documents"))
+
+
+def repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier run of lines, and a digest of the text left."""
+    left = line_runs.delete_repeated_runs(_table(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_deleted", F.length("text").alias("n_chars_left"), F.sha2("text", 256).alias("text_sha256"))
