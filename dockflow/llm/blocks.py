@@ -134,6 +134,16 @@ def gram_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), np.arange(n) + size <= last
 
 
+def winnow(grams: np.ndarray, valid: np.ndarray, width: int) -> np.ndarray:
+    """True where a gram is the smallest of any window of ``width`` neighbours."""
+    n = len(grams)
+    padded = np.full(n + 2 * width, np.iinfo(np.uint64).max, np.uint64)
+    padded[width : width + n][valid] = grams[valid]
+    views = np.lib.stride_tricks.sliding_window_view
+    chosen = views(views(padded, width).min(axis=1), width).max(axis=1)[1 : n + 1]
+    return valid & (chosen == padded[width : width + n])
+
+
 def lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     """Group consecutive values into one list per row."""
     offsets = np.zeros(len(counts) + 1, np.int32)

@@ -34,17 +34,6 @@ _HIT = pa.struct([("gram", pa.int64()), ("at", pa.int32()), ("size", pa.int32())
 _HIT_SQL = "array<struct<gram:bigint,at:int,size:int,around:array<bigint>>>"
 
 
-def _winnowed(grams: np.ndarray, valid: np.ndarray) -> np.ndarray:
-    """True where a gram is the smallest of any window of ``SPREAD`` neighbours."""
-    n = len(grams)
-    padded = np.full(n + 2 * SPREAD, np.iinfo(np.uint64).max, np.uint64)
-    padded[SPREAD : SPREAD + n][valid] = grams[valid]
-    views = np.lib.stride_tricks.sliding_window_view
-    least = views(padded, SPREAD).min(axis=1)
-    chosen = views(least, SPREAD).max(axis=1)[1 : n + 1]
-    return valid & (chosen == padded[SPREAD : SPREAD + n])
-
-
 def _fingerprints(words: blocks.Words, short: tuple[int, ...], keep) -> tuple[pa.Array, np.ndarray]:
     """Fingerprints of each document that pass ``keep``, and how many each has.
 
@@ -57,7 +46,7 @@ def _fingerprints(words: blocks.Words, short: tuple[int, ...], keep) -> tuple[pa
         hashes, valid = blocks.gram_hashes(words, length)
         # Grams of a short length differ from fingerprints of windows.
         hashes = hashes if length == GRAM and not at else blocks.mix(hashes + np.uint64(length))
-        chosen = np.flatnonzero(_winnowed(hashes, valid) if not at else valid)
+        chosen = np.flatnonzero(blocks.winnow(hashes, valid, SPREAD) if not at else valid)
         chosen = chosen[keep(hashes[chosen])]
         at.append(chosen), size.append(np.full(len(chosen), 0 if len(at) == 1 else length)), gram.append(hashes[chosen])
     at, size, gram = (np.concatenate(x) for x in (at, size, gram))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import decontaminate, line_runs, mixing, near_duplicates, personal_data, quality, sharding
+from dockflow.llm import decontaminate, fuzzy_passages, line_runs, mixing, near_duplicates, personal_data, quality, repeated_bytes, sharding
 
 #: Names of the shards that a corpus is dealt to.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -53,3 +53,13 @@ def repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier run of lines, and a digest of the text left."""
     left = line_runs.delete_repeated_runs(_table(spark, source_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_deleted", F.length("text").alias("n_chars_left"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of every document in strings of 200 that the corpus holds more than once, and a digest of the rest."""
+    return repeated_bytes.remove_repeated_bytes(_table(spark, source_dir, "documents")).drop("changed")
+
+
+def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, word for word or with changes."""
+    return fuzzy_passages.find_shared_passages(_table(spark, source_dir, "documents"))
