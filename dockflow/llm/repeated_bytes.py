@@ -28,7 +28,7 @@ from dockflow.llm.scratch import Scratch
 LENGTH = 200
 GRAM = 32
 #: A trigger with more phrases than this has its strings counted one by one, spread over all tasks.
-MANY_PHRASES = 20_000
+MANY_PHRASES = 2_000
 
 
 def smallest_grams(grams: np.ndarray, width: int) -> np.ndarray:
