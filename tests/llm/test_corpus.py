@@ -176,7 +176,7 @@ def test_quality_counts_and_verdicts(spark, none):
     cases = [(1, plain, "en"), (2, noise, "en"), (3, "a b c a b c\na b c\n\nx&\na b c", "en"), (4, None, None), (5, "spam " * 80, "en"), (6, " ".join(made_up_words(3, 90)), "xx")]
     found = {r.doc_id: r for r in quality.score_quality(spark.createDataFrame(cases, "doc_id long, text string, lang string")).collect()}
     assert {i for i, r in found.items() if r.kept} == {1, 6}
-    assert tuple(found[3][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == (13, 14, 1, 1, 9)
+    assert tuple(found[3][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == (13, 14, 1, 1, 12)
     assert found[5].n_repeat_words == 80 and found[4].n_words == 0 and found[4].base_failed
     assert quality.score_quality(none).count() == 0
 
