@@ -63,6 +63,8 @@ def fit_arima(y, X=None, p=1, d=1, q=1, sp=0, sq=0, period=24, start: int | None
     ``innovations`` (with its ``long_order``) lets an order search reuse one
     long-autoregression residual series for every candidate.
     """
+    if d not in (0, 1):
+        raise ValueError("d must be 0 or 1")
     y = np.asarray(y, dtype="float64")
     z = np.diff(y, n=d) if d else y.copy()
     Xd = None
@@ -196,6 +198,12 @@ def _fit_row(station, fit: ArimaFit, tried: int) -> dict:
             "models_tried": tried, "params": fit.params()}
 
 
+def _unfit(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The row of a station whose series can't be fitted: no order, no coefficients."""
+    row = dict.fromkeys(FIT_SCHEMA_COLUMNS) | {"station": pdf["station"].iloc[0], "nobs": len(pdf), "models_tried": 0}
+    return pd.DataFrame([row]).astype({c: "Int32" for c in ("p", "d", "q", "sp", "sq", "period")})
+
+
 def sarimax_fits(series: DataFrame, regressors: tuple[str, ...], order=(1, 1, 1), seasonal=(1, 1),
                  period: int = 24) -> DataFrame:
     """Fit one fixed-order seasonal ARIMA with regressors per station."""
@@ -209,7 +217,7 @@ def sarimax_fits(series: DataFrame, regressors: tuple[str, ...], order=(1, 1, 1)
         try:
             fit = fit_arima(y, X, p, d, q, sp, sq, period)
         except (ValueError, np.linalg.LinAlgError):
-            return pd.DataFrame(columns=FIT_SCHEMA_COLUMNS)
+            return _unfit(pdf)
         return pd.DataFrame([_fit_row(pdf["station"].iloc[0], fit, 1)])
     return spread(series, "station").groupBy("station").applyInPandas(run, FIT_SCHEMA)
 
@@ -222,7 +230,7 @@ def auto_arima(series: DataFrame, period: int = 24, d: int = 1, max_p: int = 7,
         try:
             fit, tried = stepwise_search(y, None, d, period, max_p, max_q)
         except (ValueError, np.linalg.LinAlgError):
-            return pd.DataFrame(columns=FIT_SCHEMA_COLUMNS)
+            return _unfit(pdf)
         return pd.DataFrame([_fit_row(pdf["station"].iloc[0], fit, tried)])
     return spread(series.select("station", "ts", "net"), "station").groupBy("station").applyInPandas(run, FIT_SCHEMA)
 

@@ -24,7 +24,7 @@ SCALING_FIT_END = dt.datetime(2022, 1, 1, 23, 0)
 # Latest holiday date taken from the feed.
 FEED_HOLIDAYS_UNTIL = dt.date(2023, 12, 31)
 
-ZONE_COLUMNS = tuple("zone_" + z.lower() for z in ZONES)
+ZONE_COLUMNS = ("zone_central", "zone_north", "zone_west", "zone_south_west", "zone_south_east", "zone_east")
 FLAG_COLUMNS = ("elisabeth_line", "lockdown", "strike", "school_holidays", "daytime")
 CALENDAR_COLUMNS = ("year", "month", "day", "hour", "weekday")
 COVARIATE_COLUMNS = FLAG_COLUMNS + ZONE_COLUMNS + ("event",) + WEATHER_COLUMNS + CALENDAR_COLUMNS
@@ -94,11 +94,18 @@ def event_counts_by_date(events: DataFrame) -> DataFrame:
     """Per start date: events per zone (city-wide ones count in every zone) and in all."""
     citywide = F.coalesce(F.col("citywide"), F.lit(False))
     aggs = [F.sum(F.when(citywide | (F.col("zone") == z), 1).otherwise(0)).cast("int").alias(col)
-            for z, col in zip(ZONES, ZONE_COLUMNS)]
+            for z in ZONES for col in ["zone_" + z.lower()]]
     aggs.append(F.count(F.lit(1)).cast("int").alias("event"))
     return events.where(F.col("start_date").isNotNull()).groupBy(F.col("start_date").alias("date")).agg(*aggs)
 
 
+def running_events(events: DataFrame) -> DataFrame:
+    """Per date: events running in each zone and in all; an event that ends before it starts runs for a day."""
+    last = F.greatest(F.coalesce("end_date", "start_date"), "start_date")
+    days = events.where(F.col("start_date").isNotNull()).withColumn("start_date", F.explode(F.sequence("start_date", last)))
+    return event_counts_by_date(days).select("date", *ZONE_COLUMNS, "event")
+
+
 def fit_minmax(hours: DataFrame, columns=WEATHER_COLUMNS, until: dt.datetime = SCALING_FIT_END) -> DataFrame:
     """Fitted scaling: (column, min, max) over hours up to ``until``."""
     fit = hours.where(F.col("ts") <= ntz_lit(until))

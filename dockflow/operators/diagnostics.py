@@ -54,7 +54,7 @@ def acf(series: DataFrame, max_lag: int = 48, value: str = "net") -> DataFrame:
     cum = F.coalesce(F.sum(F.col("acf") * F.col("acf")).over(prior), F.lit(0.0))
     band = F.lit(Z95_BAND) * F.sqrt((F.lit(1.0) + 2 * cum) / F.col("n"))
     return long.select("station", F.col("lag").cast("int"), "acf",
-                       F.when(F.col("acf").isNotNull(), band).alias("band"), F.col("n").cast("bigint"))
+                       F.when(F.col("acf").isNotNull() | (F.col("lag") == 1), band).alias("band"), F.col("n").cast("bigint"))
 
 
 def _durbin_levinson(r: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import station_slug
+from dockflow.operators.demand import every_hour
 
 FLOW_COLUMNS = ("station", "start_hour", "departures", "arrivals", "net")
 
@@ -92,6 +93,21 @@ def monthly_station_flow(flow: DataFrame) -> DataFrame:
                     "departures", "arrivals", "net"))
 
 
+def monthly_mean_flow(flow: DataFrame) -> DataFrame:
+    """Mean hourly flow per station and month; hours without a row count as 0.
+
+    Every month of the whole flow's span gives a row for every station, and a
+    partly covered month is divided by its covered hours.
+    """
+    hours = every_hour(flow, "start_hour").groupBy(F.trunc(F.to_date("start_hour"), "month").alias("month_start"))
+    months = hours.agg(F.count("*").alias("hours")).agg(F.collect_list(F.struct("month_start", "hours")).alias("months"))
+    grid = flow.select("station").distinct().join(months).select("station", F.inline("months"))
+    sums = monthly_station_flow(flow).drop("month_end")
+    mean = lambda c: (F.coalesce(F.col(c), F.lit(0)) / F.col("hours")).alias(f"mean_{c}")
+    return grid.join(sums, ["station", "month_start"], "left").select(
+        "station", "month_start", "hours", mean("departures"), mean("arrivals"), mean("net"))
+
+
 def station_universe(od: DataFrame) -> DataFrame:
     """Distinct raw station names with the sides they appear on."""
     s = _sides(od)

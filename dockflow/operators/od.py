@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.timeparse import hour_floor, ntz_lit
+from dockflow.operators.transforms import drop_incomplete, exclude_stations, filter_duration
 
 OD_COLUMNS = ("start_hour", "origin", "dest", "trips")
 
 
-def od_hourly(trips: DataFrame) -> DataFrame:
-    """Trips per start hour and station pair.
+def od_hourly(trips: DataFrame, *within: str) -> DataFrame:
+    """Trips per start hour and station pair, and per value of the columns ``within``.
 
     Pairs with a null origin or destination are left out. ``trips`` counts
     the trips with a known duration, so a pair can have 0. Counts are 64-bit.
@@ -21,10 +22,17 @@ def od_hourly(trips: DataFrame) -> DataFrame:
     a large share of all trips is reduced map-side first.
     """
     return (trips.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-            .groupBy(hour_floor("start_ts").alias("start_hour"), "origin", "dest")
+            .groupBy(*within, hour_floor("start_ts").alias("start_hour"), "origin", "dest")
             .agg(F.count("duration_s").alias("trips")))
 
 
+def ordinary_summer_trips(trips: DataFrame, workshops: tuple[str, ...], max_s: float = 3600.0) -> DataFrame:
+    """Complete trips of any summer (21 June to 23 September) under ``max_s`` seconds that don't end at a workshop."""
+    day = F.month("start_ts") * 100 + F.dayofmonth("start_ts")
+    rides = filter_duration(drop_incomplete(trips, ["rental_id", "duration_s", "origin", "dest"]), max_s)
+    return exclude_stations(rides.where(day.between(621, 923)), workshops)
+
+
 def od_by_timestamp(trips: DataFrame) -> DataFrame:
     """Trips per exact start timestamp and station pair, without hourly buckets."""
     return (trips.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())

@@ -18,16 +18,15 @@ QUALITY_RULES = (
 def trip_quality_report(trips: DataFrame, long_s: float = 3600.0) -> DataFrame:
     """Rows breaking each validation rule, per source file (rules with 0 rows omitted).
 
-    Duplicates are found by hashing rows on all their columns; a rental
-    repeated from an earlier file is found by the earliest file of each
-    rental id. Both are windows over small groups, so no group is hot.
+    Equal rows are counted before they are shuffled. A rental repeated from an
+    earlier file is found by the earliest file of its id; only ids seen in two
+    files or more are joined back, and rows without an id not at all.
     """
-    cols = list(trips.columns)
-    all_cols = Window.partitionBy(*cols).orderBy(F.lit(1))
-    by_rental = Window.partitionBy("rental_id")
-    flagged = (trips
-               .withColumn("_copy", F.row_number().over(all_cols))
-               .withColumn("_first_file", F.min("source_file").over(by_rental)))
+    counted = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    files = (trips.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
+             .agg(F.min("source_file").alias("_first_file"), F.max("source_file").alias("_last_file"))
+             .where(F.col("_first_file") < F.col("_last_file")).drop("_last_file"))
+    flagged = counted.join(files, "rental_id", "left")
     d = F.col("duration_s")
     rules = {
         "missing_start_ts": F.col("start_ts").isNull(),
@@ -36,15 +35,17 @@ def trip_quality_report(trips: DataFrame, long_s: float = 3600.0) -> DataFrame:
         "nonpositive_duration": F.coalesce(d <= F.lit(0.0), F.lit(False)),
         "missing_origin": F.col("origin").isNull(),
         "missing_dest": F.col("dest").isNull(),
-        "duplicate_row": F.col("_copy") > 1,
+        "duplicate_row": F.col("_rows") > 1,
         "repeated_rental": F.coalesce(F.col("rental_id").isNotNull()
                                       & (F.col("_first_file") < F.col("source_file")), F.lit(False)),
     }
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]),
         lambda x: x.isNotNull())
-    return (flagged.select("source_file", F.explode(broken).alias("rule"))
-            .groupBy("source_file", "rule").agg(F.count(F.lit(1)).alias("rows")))
+    # Of equal rows, the first is no duplicate.
+    rows = F.col("_rows") - F.when(F.col("rule") == "duplicate_row", 1).otherwise(0)
+    return (flagged.select("source_file", "_rows", F.explode(broken).alias("rule"))
+            .groupBy("source_file", "rule").agg(F.sum(rows).alias("rows")))
 
 
 def trip_distinct_counts(trips: DataFrame) -> DataFrame:

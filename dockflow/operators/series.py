@@ -89,6 +89,13 @@ def sequence_windows(dataset: DataFrame, steps: int = 24) -> DataFrame:
             .where(F.size("window") == steps))
 
 
+def holiday_components(dataset: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Each station's net flow with a holiday flag and the day of the month."""
+    dates = holidays.select(F.col("date").alias("_date")).distinct()
+    joined = dataset.join(dates, F.to_date("ts") == F.col("_date"), "left")
+    return joined.select("station", "ts", "net", F.col("_date").isNotNull().cast("int").alias("holiday"), F.dayofmonth("ts").alias("day"))
+
+
 def split_by_ratio(dataset: DataFrame, ratio: float = 0.9, lookback: int = 24) -> DataFrame:
     """First ``ceil(ratio n)`` rows as 'train'; 'test' starts ``lookback`` rows earlier."""
     w = by_station()

@@ -79,6 +79,14 @@ def zone_od_daily(od: DataFrame, zones: DataFrame) -> DataFrame:
             .agg(F.sum("trips").cast("bigint").alias("trips")))
 
 
+def zone_od_monthly(od: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips between zones per month, and their share of the month's trips."""
+    month = F.trunc("day", "month").alias("month")
+    trips = zone_od_daily(od, zones).groupBy(month, "origin_zone", "dest_zone").agg(F.sum("trips").alias("trips"))
+    total = F.sum("trips").over(Window.partitionBy("month"))
+    return trips.withColumn("share", F.when(total > 0, F.col("trips") / total))
+
+
 def event_impact(od: DataFrame, zones: DataFrame, events: DataFrame) -> DataFrame:
     """Mean hourly departures per zone in event-day hours against other hours."""
     x = _with_zone(od, slug_zones(zones), "origin", "zone")

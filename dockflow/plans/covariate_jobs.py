@@ -89,6 +89,11 @@ def future_covariates(spark: SparkSession, source_dir: str, after: dt.datetime =
     return encoded(ws, fitted_scaling(ws)).where(F.col("ts") > ntz_lit(after))
 
 
+def running_events_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and holidays running in each zone on each day."""
+    return cov.running_events(events(Workspace(spark, source_dir)))
+
+
 def event_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
     return cov.event_one_hot(raw(Workspace(spark, source_dir)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import stations as st
 from dockflow.plans import covariate_jobs, model_jobs, trip_jobs
-from dockflow.plans.workspace import CODE_VERSION, Workspace
+from dockflow.plans.workspace import Workspace
 from dockflow.sources.polls import batch_snapshots
 from dockflow.streaming.station_status import read_snapshots, station_status_stream
 
@@ -23,11 +23,10 @@ def zones(ws: Workspace) -> DataFrame:
 def stream_station_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the snapshot stream over every landed poll, then return the snapshot table."""
     ws = Workspace(spark, source_dir)
-    table = ws.path(f"streams/{CODE_VERSION}/station_snapshots")
-    # The landed polls are the files named like the table in the source folder.
-    station_status_stream(spark, ws.source_dir, table,
-                          ws.path(f"streams/{CODE_VERSION}/station_polls_quarantine"),
-                          ws.checkpoint(f"{CODE_VERSION}/station_snapshots"), glob="station_polls.parquet")
+    table = ws.path("streams/station_snapshots")
+    station_status_stream(spark, ws.landed("station_polls"), table,
+                          ws.path("streams/station_polls_quarantine"),
+                          ws.checkpoint("station_snapshots"))
     return read_snapshots(spark, table)
 
 
@@ -53,6 +52,12 @@ def zone_od_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.zone_od_daily(trip_jobs.od(ws), zones(ws))
 
 
+def zone_od_matrix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly zone-to-zone trips and shares."""
+    ws = Workspace(spark, source_dir)
+    return st.zone_od_monthly(trip_jobs.od(ws), zones(ws))
+
+
 def event_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir)
     return st.event_impact(trip_jobs.od(ws), zones(ws), covariate_jobs.events(ws))

@@ -41,6 +41,12 @@ def build_station_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     return dataset(ws)
 
 
+def station_holiday_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station's hourly net flow with holiday and day-of-month components."""
+    ws = Workspace(spark, source_dir)
+    return ser.holiday_components(dataset(ws), covariate_jobs.holidays(ws))
+
+
 def next_hour_target(spark: SparkSession, source_dir: str) -> DataFrame:
     return ser.next_hour_target(dataset(Workspace(spark, source_dir)))
 

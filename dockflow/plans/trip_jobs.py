@@ -16,6 +16,8 @@ from dockflow.sources.trips import TRIP_COLUMNS, harmonize_trips, listed_rows, s
 # Default range of the warehouse extract job (dates, both inclusive at midnight).
 RANGE_MIN_DATE = "2021-06-01"
 RANGE_MAX_DATE = "2021-06-30"
+# Maintenance workshops: bikes are taken there, nobody rides there.
+WORKSHOPS = ("Depot Workshop, Tallow Wharf", "Repair Bay Annexe, Gellow")
 
 
 def raw_trips(ws: Workspace) -> DataFrame:
@@ -89,6 +91,16 @@ def monthly_station_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow_ops.monthly_station_flow(flow(Workspace(spark, source_dir)))
 
 
+def monthly_mean_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean hourly flow per station and month, comparable between months of different length."""
+    return flow_ops.monthly_mean_flow(flow(Workspace(spark, source_dir)))
+
+
+def summer_od_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly OD counts of ordinary summer rides."""
+    return od_ops.od_hourly(od_ops.ordinary_summer_trips(trips(Workspace(spark, source_dir)), WORKSHOPS))
+
+
 def station_universe(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow_ops.station_universe(od(Workspace(spark, source_dir)))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from pathlib import Path
 
@@ -38,7 +37,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        tag = hashlib.sha1(os.path.abspath(self.source_dir).encode()).hexdigest()[:12]
+        tag = hashlib.sha1(self.source_dir.encode()).hexdigest()[:12]
         self.tag = tag
         self.root = f"{(warehouse or warehouse_root(spark)).rstrip('/')}/{tag}"
         # A stream's checkpoint must travel with its sink, so both live here.
@@ -48,6 +47,13 @@ class Workspace:
     def source_path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
 
+    def landed(self, name: str) -> str:
+        """Pattern of every file and folder that has landed for a raw input, for streams.
+
+        Landed files never change; new rows come in new files.
+        """
+        return f"{self.source_dir}/{name}*"
+
     def table(self, name: str) -> DataFrame:
         """A raw input table."""
         return self.spark.read.parquet(self.source_path(name))
@@ -71,8 +77,9 @@ class Workspace:
         p = jvm.org.apache.hadoop.fs.Path(self.source_path(name))
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+        # Object stores give folders no lasting time, so the newest file counts.
+        newest = max((f.getModificationTime() for f in fs.listStatus(p) if f.isFile()), default=0)
+        return f"{summary.getLength()}:{summary.getFileCount()}:{newest}"
 
     def staged(self, name: str, build, inputs: tuple[str, ...], partition_by: str | None = None) -> DataFrame:
         """An intermediate table, written once per version of its inputs and of the code.

@@ -59,14 +59,15 @@ def materialize(spark: SparkSession, compute, folder: str, refresh: bool = False
     ``compute()`` returns the DataFrame. The result is saved only when it
     has at least ``min_rows`` rows; a saved copy is reused only when it is
     completely written and was made for exactly the same parameters.
-    ``refresh=True`` recomputes and replaces the saved copy.
+    ``refresh=True`` recomputes and replaces the saved copy, whatever its size.
     """
     path = f"{folder.rstrip('/')}/{params_key(**params)}"
-    if not refresh and is_complete(spark, path):
+    saved = is_complete(spark, path)
+    if saved and not refresh:
         return spark.read.parquet(path)
     df = compute()
     # Counting needs only a cheap aggregate; the rows are written once below.
-    if df.limit(min_rows).count() < min_rows:
+    if not saved and df.limit(min_rows).count() < min_rows:
         return df
     write_table(df, path)
     return spark.read.parquet(path)

@@ -97,11 +97,9 @@ def harmonize_trips(raw: DataFrame) -> DataFrame:
 def listed_rows(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """Raw rows whose file the manifest lists as a ``.csv`` extract.
 
-    The manifest holds one row per file, so it is broadcast; Spark falls back
-    to a shuffle join on its own if it ever outgrows the broadcast threshold.
+    The manifest holds one row per file; Spark broadcasts it while it is small.
     """
-    keys = manifest_csv_keys(manifest)
-    return raw.join(F.broadcast(keys), "source_file", "left_semi")
+    return raw.join(manifest_csv_keys(manifest), "source_file", "left_semi")
 
 
 def split_quarantine(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,20 +107,25 @@ def split_quarantine(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips.where(F.col("start_ts").isNotNull()), trips.where(F.col("start_ts").isNull())
 
 
-def read_trip_csv(spark: SparkSession, paths_by_layout: dict[str, list[str]]) -> DataFrame:
+def read_trip_csv(spark: SparkSession, root: str, paths_by_layout: dict[str, list[str]]) -> DataFrame:
     """Read CSV extracts grouped by header layout into the raw text schema.
 
     One multi-file CSV read binds columns by position, so each layout is read
     on its own with its declared all-text schema (columns in header order) and
     the reads are unioned by name; a layout's missing columns become null.
+    ``root`` is the bucket's folder: ``source_file`` is the path below it, as the
+    bucket listing has it.
     """
+    # File names come as URIs, in which a plus sign stands for itself.
+    place = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    key = F.substring_index(place, root.rstrip("/") + "/", -1)
     out = None
     for layout, paths in paths_by_layout.items():
         if not paths:
             continue
         schema = T.StructType([T.StructField(c, T.StringType()) for c in LAYOUTS[layout]])
         df = (spark.read.schema(schema).option("header", True).csv(paths)
-              .withColumn("source_file", F.input_file_name()))
+              .withColumn("source_file", key))
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     if out is None:
         return spark.createDataFrame([], RAW_SCHEMA)

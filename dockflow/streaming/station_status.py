@@ -9,8 +9,7 @@ from dockflow.streaming.sinks import BATCH_COLUMN, read_batches, run_stream, wri
 
 
 def station_status_stream(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                          glob: str | None = None) -> None:
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Append one row per station per snapshot to ``table``.
 
     Polls are read in landing order with a declared schema; a poll id that
@@ -21,8 +20,6 @@ def station_status_stream(spark: SparkSession, source: str, table: str, quaranti
     reader = spark.readStream.schema(POLL_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     polls = reader.parquet(source).dropDuplicates(["poll_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -1,10 +1,13 @@
 """Streams over landed trip extract files: hourly OD upserts and a rental-keyed trips table.
 
 Both keep a merge-on-read log: each micro-batch writes its own partition
-(partial OD counts, or its newest row per rental), and readers fold the log
-with one aggregation. Folding is commutative, so the result does not depend
-on the order in which files land, and a late row for any hour is simply
-added to that hour's count.
+(partial OD counts, or the largest row per rental, of each extract), and readers
+fold the log with one aggregation. Folding is commutative, so the result does
+not depend on the order in which files land, and a late row for any hour is
+simply added to that hour's count.
+
+Every landed row is logged. Readers keep the extracts that the bucket listing
+names at that time, so a file that is listed only after it was read still counts.
 """
 
 from __future__ import annotations
@@ -13,56 +16,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators.od import OD_COLUMNS, od_hourly
-from dockflow.sources.trips import RAW_SCHEMA, TRIP_COLUMNS, harmonize_trips
+from dockflow.sources.trips import RAW_SCHEMA, TRIP_COLUMNS, harmonize_trips, listed_rows
 from dockflow.streaming.sinks import read_batches, run_stream, write_batch
 
 
-def _trip_stream(spark: SparkSession, source: str, max_files_per_trigger, glob):
+def _trip_stream(spark: SparkSession, source: str, max_files_per_trigger):
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source)
 
 
-def od_upsert_stream(spark: SparkSession, source: str, manifest: DataFrame, table: str, checkpoint: str,
-                     trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                     glob: str | None = None) -> None:
+def od_upsert_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Add each landed batch's hourly OD counts to the OD log (no row is ever too late)."""
-    from dockflow.sources.trips import manifest_csv_keys
-
-    keys = F.broadcast(manifest_csv_keys(manifest))
-    rows = _trip_stream(spark, source, max_files_per_trigger, glob).join(keys, "source_file", "left_semi")
+    rows = _trip_stream(spark, source, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         trips = harmonize_trips(batch).where(F.col("start_ts").isNotNull())
-        write_batch(od_hourly(trips), table, batch_id)
+        write_batch(od_hourly(trips, "source_file"), table, batch_id)
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     run_stream(writer, trigger or {"availableNow": True})
 
 
-def read_od(spark: SparkSession, table: str) -> DataFrame:
-    """The OD table: the log's partial counts summed per (hour, pair)."""
-    log = read_batches(spark, table)
+def read_od(spark: SparkSession, table: str, manifest: DataFrame) -> DataFrame:
+    """The OD table: the log's partial counts of listed extracts, summed per (hour, pair)."""
+    log = listed_rows(read_batches(spark, table), manifest)
     return (log.groupBy("start_hour", "origin", "dest").agg(F.sum("trips").cast("bigint").alias("trips"))
             .select(*OD_COLUMNS))
 
 
-def trip_merge_stream(spark: SparkSession, source: str, manifest: DataFrame, table: str, quarantine: str,
-                      checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                      glob: str | None = None) -> None:
+def trip_merge_stream(spark: SparkSession, source: str, table: str, quarantine: str,
+                      checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Upsert landed trips on rental_id; the row from the file that sorts last wins."""
-    from dockflow.sources.trips import manifest_csv_keys
-
-    keys = F.broadcast(manifest_csv_keys(manifest))
-    rows = _trip_stream(spark, source, max_files_per_trigger, glob).join(keys, "source_file", "left_semi")
+    rows = _trip_stream(spark, source, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         trips = harmonize_trips(batch).persist()
         ok = F.col("rental_id").isNotNull() & F.col("start_ts").isNotNull()
-        write_batch(newest_per_rental(trips.where(ok)), table, batch_id)
+        write_batch(newest_per_rental(trips.where(ok), "source_file"), table, batch_id)
         write_batch(trips.where(~ok), quarantine, batch_id)
         trips.unpersist()
 
@@ -70,19 +63,22 @@ def trip_merge_stream(spark: SparkSession, source: str, manifest: DataFrame, tab
     run_stream(writer, trigger or {"availableNow": True})
 
 
-def newest_per_rental(trips: DataFrame) -> DataFrame:
+def newest_per_rental(trips: DataFrame, *within: str) -> DataFrame:
     """One row per rental_id: the one whose source_file sorts last (by code point).
 
     Rows of one rental in one file can still differ (a re-sent row with a
     corrected duration, say); the largest row by the remaining columns in
-    schema order wins, so the choice never depends on arrival order.
+    schema order wins, so the choice never depends on arrival order. With
+    ``within``, one row per rental and value of these columns is kept.
     """
     rest = [c for c in TRIP_COLUMNS if c not in ("rental_id", "source_file")]
     best = F.max(F.struct("source_file", *rest))
-    return (trips.groupBy("rental_id").agg(best.alias("r"))
+    groups = trips.groupBy("rental_id", *[F.col(c).alias(f"_{c}") for c in within])
+    return (groups.agg(best.alias("r"))
             .select("rental_id", *[F.col(f"r.{c}").alias(c) for c in TRIP_COLUMNS if c != "rental_id"])
             .select(*TRIP_COLUMNS))
 
 
-def read_merged_trips(spark: SparkSession, table: str) -> DataFrame:
-    return newest_per_rental(read_batches(spark, table))
+def read_merged_trips(spark: SparkSession, table: str, manifest: DataFrame) -> DataFrame:
+    """The trips table: one row per rental over all listed extracts."""
+    return newest_per_rental(listed_rows(read_batches(spark, table), manifest))

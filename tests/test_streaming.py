@@ -61,10 +61,10 @@ def test_od_stream_equals_batch_after_restarts(spark, small_dir, scratch_dir):
     table, ckpt = os.path.join(scratch_dir, "od"), os.path.join(scratch_dir, "ckpt")
     # Several short runs of a few files each stand in for stops and restarts.
     for _ in range(4):
-        od_upsert_stream(spark, landing, manifest, table, ckpt, max_files_per_trigger=7)
-    od_upsert_stream(spark, landing, manifest, table, ckpt)
+        od_upsert_stream(spark, landing, table, ckpt, max_files_per_trigger=7)
+    od_upsert_stream(spark, landing, table, ckpt)
     batch = od_hourly(harmonize_trips(listed_rows(raw, manifest)).where(F.col("start_ts").isNotNull()))
-    assert_same_rows(read_od(spark, table).toPandas(), batch.toPandas())
+    assert_same_rows(read_od(spark, table, manifest).toPandas(), batch.toPandas())
 
 
 def test_trip_merge_is_order_independent(spark, small_dir, scratch_dir):
@@ -78,9 +78,9 @@ def test_trip_merge_is_order_independent(spark, small_dir, scratch_dir):
     results = []
     for folder in (forward, backward):
         out = os.path.join(folder + "_table")
-        trip_merge_stream(spark, folder, manifest, out, out + "_q", folder + "_ckpt", max_files_per_trigger=10)
-        trip_merge_stream(spark, folder, manifest, out, out + "_q", folder + "_ckpt")
-        results.append(read_merged_trips(spark, out).toPandas())
+        trip_merge_stream(spark, folder, out, out + "_q", folder + "_ckpt", max_files_per_trigger=10)
+        trip_merge_stream(spark, folder, out, out + "_q", folder + "_ckpt")
+        results.append(read_merged_trips(spark, out, manifest).toPandas())
     assert_same_rows(results[0], results[1])
     trips = harmonize_trips(listed_rows(raw, manifest))
     want = newest_per_rental(trips.where(F.col("rental_id").isNotNull() & F.col("start_ts").isNotNull()))
