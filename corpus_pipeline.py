@@ -15,8 +15,12 @@ from dockflow.llm.scratch import Scratch
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality.score_quality(docs).where("kept").select(*docs.columns)
+    """Drop documents that the quality rules reject.
+
+    The verdicts are stored first: Spark takes far too long to plan a filter on top of the rules' many steps.
+    """
+    scored = Scratch(spark, "quality-rules").write(quality.score_quality(docs).select(*docs.columns, "kept"), "scored")
+    return scored.where("kept").drop("kept")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
