@@ -27,8 +27,10 @@ from dockflow.llm.scratch import Scratch
 
 LENGTH = 200
 GRAM = 32
-#: A trigger with more phrases than this has its strings counted one by one, spread over all tasks.
+#: A trigger with more phrases than this has them compared by blocks, spread over all tasks.
 MANY_PHRASES = 2_000
+#: Blocks that are neither repeated nor free of repeats are cut into so many smaller ones.
+PARTS = 4
 
 
 def smallest_grams(grams: np.ndarray, width: int) -> np.ndarray:
@@ -196,15 +198,65 @@ def _order_suffixes(length: int):
     return compare
 
 
-def _list_strings(length: int):
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_blocks(length: int, width: int):
+    """Cut phrases into blocks of neighbouring strings, ``width`` of them by their distance to the trigger.
+
+    Blocks look like phrases again. ``whole`` hashes all bytes of a block, ``core``
+    those that every one of its strings holds.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                row, place, hashes = _strings(batch, length)
-                start = (batch.column("start").to_numpy()[row] + place).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(start)], names=["key", "hash", "start"])
+            if not batch.num_rows:
+                continue
+            content = batch.column("bytes").to_pylist()
+            sizes = np.array([len(c) for c in content], np.int64)
+            farthest = batch.column("offset").to_numpy().astype(np.int64)
+            nearest = farthest - (sizes - length)
+            counts = farthest // width - nearest // width + 1
+            row = np.repeat(np.arange(len(sizes)), counts)
+            low = ((nearest // width)[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)) * width
+            far = np.minimum(low + width - 1, farthest[row])
+            begin = farthest[row] - far
+            end = farthest[row] - np.maximum(low, nearest[row]) + length
+            prefix = blocks.prefix_hashes(blocks.BYTE_VALUES[np.frombuffer(b"".join(content), np.uint8)])
+            base = (np.cumsum(sizes) - sizes)[row]
+            trigger = blocks.mix(batch.column("trigger").to_numpy().view(np.uint64))[row]
+            whole = blocks.span_hash(prefix, base + begin, base + end) + trigger + far.astype(np.uint64)
+            at = base + farthest[row] - low
+            # No distance reaches the length, so a core never equals a whole block.
+            core = blocks.span_hash(prefix, at, at - width + 1 + length) + trigger + (low + length).astype(np.uint64)
+            parts = [content[i][x:y] for i, x, y in zip(row.tolist(), begin.tolist(), end.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(c).take(pa.array(row)) for c in ("key", "trigger")), pa.array((batch.column("start").to_numpy()[row] + begin).astype(np.int32)),
+                    pa.array(far.astype(np.int32)), pa.array(parts, pa.binary()), *(pa.array(blocks.mix(x).view(np.int64)) for x in (whole, core)),
+                ],
+                names=["key", "trigger", "start", "offset", "bytes", "whole", "core"],
+            )
+
+    return cut
 
-    return strings
+
+def _compare_blocks(phrases: DataFrame, length: int, scratch: Scratch) -> list[DataFrame]:
+    """Spans of repeated strings in phrases of very common triggers, which no task could compare together.
+
+    A block that occurs twice is repeated as a whole; one whose core occurs once
+    holds no repeated string. Only what is left is cut into smaller blocks, down to
+    single strings.
+    """
+    found = []
+    width = length - GRAM + 1
+    while width > 1:
+        width = -(-width // PARTS)
+        cut = phrases.mapInArrow(_cut_blocks(length, width), "key long, trigger long, start int, offset int, bytes binary, whole long, core long")
+        cut = scratch.write(cut, "blocks")
+        hashes = cut.select(F.explode(F.array("whole", "core")).alias("hash")).groupBy("hash").agg(F.count("*").alias("n"))
+        hashes = scratch.write(hashes.where("n > 1").select("hash"), "repeated-blocks")
+        wholes, cores = (hashes.withColumnRenamed("hash", c) for c in ("whole", "core"))
+        found.append(cut.join(wholes, "whole", "left_semi").select("key", "start", (F.col("start") + F.length("bytes")).alias("end")))
+        phrases = cut.join(wholes, "whole", "left_anti").join(cores, "core", "left_semi").drop("whole", "core")
+    return found
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,10 +301,11 @@ def repeated_spans(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     phrases = scratch.write(phrases, "phrase-bytes")
     few = phrases.where(F.col("phrases") <= MANY_PHRASES).repartition("trigger").sortWithinPartitions("trigger")
     partly = few.mapInArrow(_order_suffixes(length), "key long, start int, end int")
-    strings = phrases.where(F.col("phrases") > MANY_PHRASES).mapInArrow(_list_strings(length), "key long, hash long, start int")
-    repeated = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    counted = strings.join(repeated, "hash").select("key", "start", (F.col("start") + length).alias("end"))
-    return whole.union(again).union(partly).union(counted)
+    spans = whole.union(again).union(partly)
+    many = phrases.where(F.col("phrases") > MANY_PHRASES).drop("phrases")
+    for more in [] if many.isEmpty() else _compare_blocks(many, length, scratch):
+        spans = spans.union(more)
+    return spans
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
