@@ -243,7 +243,10 @@ INTERVAL_SCHEMA = ("station string, h int, ts timestamp_ntz, forecast double, se
 
 def forecast_intervals(history: DataFrame, future: DataFrame, regressors: tuple[str, ...],
                        order=(1, 1, 1), seasonal=(1, 1), period: int = 24, z: float = 1.96) -> DataFrame:
-    """Fit on ``history`` and forecast the hours of ``future`` (which carries the regressors)."""
+    """Fit on ``history`` and forecast the hours of ``future`` (which carries the regressors).
+
+    A station whose history can't be fitted keeps its hours, without a forecast.
+    """
     p, d, q = order
     sp, sq = seasonal
     tagged = (history.select("station", "ts", "net", *regressors, F.lit(0).alias("_future"))
@@ -253,13 +256,16 @@ def forecast_intervals(history: DataFrame, future: DataFrame, regressors: tuple[
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts")
         hist, fut = pdf[pdf["_future"] == 0], pdf[pdf["_future"] == 1]
-        if fut.empty or len(hist) < 3 * period:
+        if fut.empty:
             return pd.DataFrame(columns=[c.split()[0] for c in INTERVAL_SCHEMA.split(", ")])
         y = hist["net"].to_numpy(dtype="float64")
         X = hist[list(regressors)].to_numpy(dtype="float64") if regressors else None
-        fit = fit_arima(y, X, p, d, q, sp, sq, period)
         Xf = fut[list(regressors)].to_numpy(dtype="float64") if regressors else None
-        level, se = forecast(fit, y, Xf, len(fut), X[-1] if X is not None else None)
+        try:
+            fit = fit_arima(y, X, p, d, q, sp, sq, period)
+            level, se = forecast(fit, y, Xf, len(fut), X[-1] if X is not None else None)
+        except (ValueError, np.linalg.LinAlgError):
+            level = se = np.full(len(fut), np.nan)
         return pd.DataFrame({"station": fut["station"].to_numpy(), "h": np.arange(1, len(fut) + 1, dtype="int32"),
                              "ts": fut["ts"].to_numpy(), "forecast": level, "se": se,
                              "lower": level - z * se, "upper": level + z * se,

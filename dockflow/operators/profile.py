@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,24 +68,24 @@ def trip_distinct_counts(trips: DataFrame) -> DataFrame:
 def exact_quantiles_many(df: DataFrame, columns, probs, partitions: int | None = None) -> dict:
     """Exact quantiles of several columns, interpolated at position ``p (n - 1)``.
 
-    The columns are stacked into (name, value) rows, range-partitioned and
-    sorted once; per-partition counts give each partition its offset within
-    every column, and each task then picks the values at the wanted ranks
-    while streaming its sorted rows. No task and not the driver ever holds
-    more than one partition's worth of values.
+    Equal values are counted first, so a very common one is a single row. The
+    (name, value, count) rows are range-partitioned and sorted once; sums of
+    counts give each partition its offset within every column, and each task
+    then picks the values at the wanted ranks while streaming its sorted rows.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     columns = list(columns)
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in columns])).alias("x"))
-    values = stacked.select("x.name", "x.v").where(F.col("v").isNotNull())
+    values = (stacked.select("x.name", "x.v").where(F.col("v").isNotNull())
+              .groupBy("name", "v").agg(F.count(F.lit(1)).alias("n")))
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (values.repartitionByRange(n_parts, "name", "v").sortWithinPartitions("name", "v")
                .withColumn("pid", F.spark_partition_id()))
     # Freeze the partitioning so both passes see the same range boundaries.
     ordered = ordered.checkpoint(eager=True)
-    counts = ordered.groupBy("pid", "name").agg(F.count(F.lit(1)).alias("c")).collect()
+    counts = ordered.groupBy("pid", "name").agg(F.sum("n").alias("c")).collect()
     totals, offsets = {c: 0 for c in columns}, {}
     for r in sorted(counts, key=lambda r: (r["name"], r["pid"])):
         offsets[(r["pid"], r["name"])] = totals[r["name"]]
@@ -94,7 +95,6 @@ def exact_quantiles_many(df: DataFrame, columns, probs, partitions: int | None =
               for c in columns if totals[c] > 0}
 
     def pick(batches):
-        import pandas as pd
         seen = {}
         for pdf in batches:
             if pdf.empty:
@@ -102,10 +102,11 @@ def exact_quantiles_many(df: DataFrame, columns, probs, partitions: int | None =
             pid = int(pdf["pid"].iloc[0])
             for name, grp in pdf.groupby("name", sort=False):
                 lo = seen.get(name, offsets[(pid, name)])
-                hi = lo + len(grp)
+                ends = lo + grp["n"].to_numpy().cumsum()
+                hi = int(ends[-1])
                 hits = [k for k in wanted.get(name, ()) if lo <= k < hi]
                 if hits:
-                    vals = grp["v"].to_numpy()[[k - lo for k in hits]]
+                    vals = grp["v"].to_numpy()[ends.searchsorted(hits, side="right")]
                     yield pd.DataFrame({"name": name, "rank": hits, "v": vals})
                 seen[name] = hi
 

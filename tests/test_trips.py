@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 from dockflow.operators.profile import exact_quantiles, trip_quality_report
 from dockflow.sources.trips import RAW_COLUMNS, RAW_SCHEMA, harmonize_trips, listed_rows, split_quarantine
 
@@ -61,11 +63,17 @@ def test_quality_rules(spark):
 
 
 def test_exact_quantiles_match_numpy(spark):
-    import numpy as np
-
     values = [float(v) for v in np.random.default_rng(3).integers(0, 50, 997)] + [None] * 3
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = exact_quantiles(df, "v", (0.25, 0.5, 0.75))
     arr = np.array([v for v in values if v is not None])
     for p in (0.25, 0.5, 0.75):
         assert abs(got[p] - np.quantile(arr, p)) < 1e-9
+
+
+def test_exact_quantiles_of_repeated_values(spark):
+    values = [5.0] * 900 + [1.0] * 50 + [9.0, 11.0, 12.0] * 20
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+    got = exact_quantiles(df, "v", (0.0, 0.05, 0.5, 0.951, 1.0))
+    for p, q in got.items():
+        assert abs(q - np.quantile(values, p)) < 1e-9
