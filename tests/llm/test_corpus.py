@@ -230,6 +230,16 @@ def test_fuzzy_passages_are_found(spark, docs, none):
     assert fuzzy_passages.find_shared_passages(docs).count() > 0 and fuzzy_passages.find_shared_passages(none).count() == 0
 
 
+def test_fuzzy_passages_apart_and_overlapping_are_found(spark):
+    """Made-up documents: two that share two passages with other words between, and one of a line written over and over."""
+    one, two, line = made_up_words(80, 70), made_up_words(81, 70), made_up_words(82, 20)
+    held = [(1, one + made_up_words(83, 60) + two), (2, one + made_up_words(84, 60) + two), (3, line * 6)]
+    found = fuzzy_passages.find_shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in held], "doc_id long, text string")).collect()
+    copied = sorted((r.start, r.end, r.first_start, r.first_end, r.shared) for r in found if r.doc_id == 2)
+    assert copied == [(0, 70, 0, 70, 70), (130, 200, 130, 200, 70)]
+    assert (20, 120, 0, 100) in {(r.start, r.end, r.first_start, r.first_end) for r in found if (r.doc_id, r.first_doc_id) == (3, 3)}
+
+
 def test_common_words_equal_the_textbook_table():
     draw = random.Random(5)
     for _ in range(50):
