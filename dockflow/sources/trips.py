@@ -107,27 +107,52 @@ def split_quarantine(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips.where(F.col("start_ts").isNotNull()), trips.where(F.col("start_ts").isNull())
 
 
+def _file_place():
+    """Decoded location of a row's file. File names come as URIs, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+
+
+def trip_csv_headers(spark: SparkSession, root: str) -> dict[tuple[str, ...], list[str]]:
+    """CSV extracts anywhere below ``root``, grouped by their header.
+
+    Headers are compared in lower case with ``_`` for other signs, so ``Start date``
+    is ``start_date``. A header line names nothing but known columns, which no trip
+    does; finding them takes one pass over the lines and brings one row per file to
+    the driver. Raises ``ValueError`` if a file has none.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.[cC][sS][vV]").text(root)
+    name = lambda c: F.regexp_replace(F.regexp_replace(F.lower(c), "[^a-z0-9]+", "_"), "^_|_$", "")
+    columns = F.transform(F.split("value", ","), name)
+    found = lines.select(_file_place().alias("file"), columns.alias("columns")).where(F.forall("columns", lambda c: c.isin(*RAW_COLUMNS))).distinct()
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in found.sort("file").collect():
+        by_header.setdefault(tuple(row.columns), []).append(row.file)
+    unknown = len(lines.inputFiles()) - sum(map(len, by_header.values()))
+    if unknown:
+        raise ValueError(f"{unknown} CSV files below {root} have no known header")
+    return by_header
+
+
+def load_trip_csvs(spark: SparkSession, root: str) -> DataFrame:
+    """Read all CSV extracts below ``root``, whatever their header, into the raw text schema."""
+    return _read_by_header(spark, root, trip_csv_headers(spark, root))
+
+
 def read_trip_csv(spark: SparkSession, root: str, paths_by_layout: dict[str, list[str]]) -> DataFrame:
-    """Read CSV extracts grouped by header layout into the raw text schema.
+    """Read CSV extracts that are already grouped by header layout into the raw text schema."""
+    return _read_by_header(spark, root, {LAYOUTS[layout]: paths for layout, paths in paths_by_layout.items() if paths})
+
+
+def _read_by_header(spark: SparkSession, root: str, paths_by_header: dict[tuple[str, ...], list[str]]) -> DataFrame:
+    """Union of one read per header, since a CSV read binds columns by position.
 
-    One multi-file CSV read binds columns by position, so each layout is read
-    on its own with its declared all-text schema (columns in header order) and
-    the reads are unioned by name; a layout's missing columns become null.
-    ``root`` is the bucket's folder: ``source_file`` is the path below it, as the
-    bucket listing has it.
+    Columns that a header lacks are null. ``root`` is the bucket's folder:
+    ``source_file`` is the path below it, as the bucket listing has it.
     """
-    # File names come as URIs, in which a plus sign stands for itself.
-    place = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
-    key = F.substring_index(place, root.rstrip("/") + "/", -1)
-    out = None
-    for layout, paths in paths_by_layout.items():
-        if not paths:
-            continue
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in LAYOUTS[layout]])
-        df = (spark.read.schema(schema).option("header", True).csv(paths)
-              .withColumn("source_file", key))
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    if out is None:
-        return spark.createDataFrame([], RAW_SCHEMA)
-    return out.select([F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c)
-                       for c in RAW_COLUMNS])
+    out = spark.createDataFrame([], RAW_SCHEMA)
+    for columns, paths in paths_by_header.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+        rows = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(paths)
+        rows = rows.withColumn("source_file", F.substring_index(_file_place(), root.rstrip("/") + "/", -1))
+        out = out.unionByName(rows, allowMissingColumns=True)
+    return out

@@ -9,7 +9,7 @@ import pytest
 from dockflow.operators import arima, covariates, diagnostics, flow, od, series
 from dockflow.plans import stream_jobs, trip_jobs
 from dockflow.sources.store import materialize
-from dockflow.sources.trips import harmonize_trips, read_trip_csv
+from dockflow.sources.trips import harmonize_trips, load_trip_csvs, read_trip_csv
 from tests.helpers import assert_same_rows
 
 
@@ -78,6 +78,28 @@ def test_csv_extracts_keep_the_key_of_the_listing(spark, tmp_path):
     assert (row.source_file, row.rental_id, row.origin) == ("usage stats+x/1 Jan.csv", 1, "A, b")
 
 
+def test_csv_extracts_of_all_headers_load_together(spark, tmp_path):
+    """Made-up extracts: classic, variant with its columns in another order, and e-bike."""
+    (tmp_path / "stats").mkdir()
+    files = {
+        "1.csv": "Rental Id,Duration,Bike Id,End Date,EndStation_Id,EndStation_Name,Start Date,StartStation_Id,StartStation_Name\n"
+                 '1,60,7,04/01/2021 08:01,2,C,04/01/2021 08:00,1,"A, b"\n',
+        "2 b.csv": "Rental Id,Duration_Seconds,Bike Id,Start Date,End Date,Start Station Id,Start Station Name,End Station Id,End Station Name\n"
+                   "2,120,7,06/09/2021 08:00,06/09/2021 08:02,1,D,2,E\n",
+        "3.CSV": '"Number","Start date","Start station number","Start station","End date","End station number","End station","Bike number","Bike model","Total duration","Total duration (ms)"\n'
+                 '"3","2022-02-01 07:15","006153","F","2022-02-01 07:29","006154","G","9","EBIKE","14m 5s","845000"\n',
+    }
+    for name, text in files.items():
+        (tmp_path / "stats" / name).write_text(text)
+    found = harmonize_trips(load_trip_csvs(spark, str(tmp_path))).sort("rental_id").collect()
+    assert [(r.source_file, r.rental_id, r.duration_s, r.origin, r.dest) for r in found] == [
+        ("stats/1.csv", 1, 60.0, "A, b", "C"), ("stats/2 b.csv", 2, 120.0, "D", "E"), ("stats/3.CSV", 3, 845.0, "F", "G")]
+    assert found[0].start_ts == at("2021-01-04T08:00") and found[2].end_ts == at("2022-02-01T07:29")
+    (tmp_path / "stats" / "4.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(ValueError):
+        load_trip_csvs(spark, str(tmp_path))
+
+
 def trip_columns():
     from dockflow.sources.trips import CLASSIC_COLUMNS
 
