@@ -31,6 +31,15 @@ GRAM = 32
 MANY_PHRASES = 2_000
 #: Blocks that are neither repeated nor free of repeats are cut into so many smaller ones.
 PARTS = 4
+#: Bytes of text and rows that a task works on at a time, which bound the memory of its arrays.
+TEXT_BYTES = 1 << 18
+ROWS = 1_000
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            yield batch.slice(first, ROWS)
 
 
 def smallest_grams(grams: np.ndarray, width: int) -> np.ndarray:
@@ -57,7 +66,7 @@ def _parse(length: int):
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks.text_blocks(batch.column("text"), blocks.BLOCK_BYTES // 2):
+            for block in blocks.text_blocks(batch.column("text"), TEXT_BYTES):
                 n = len(block.data)
                 if n < length:
                     continue
@@ -99,13 +108,13 @@ def _with_key(docs: DataFrame, wanted: DataFrame, others: bool) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks.text_blocks(batch.column("text")):
+            for block in blocks.text_blocks(batch.column("text"), TEXT_BYTES):
                 rows = batch.slice(block.first_row, len(block))
                 keys = _document_keys(blocks.prefix_hashes(blocks.BYTE_VALUES[block.data]), block, rows.column("id"))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(keys.view(np.int64)), rows.column("text")], names=["doc_id", "key", "text"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             likely = may_contain(held.value, batch.column("hash").to_numpy().view(np.uint64))
             text = batch.column("text")
             if not others:
@@ -127,7 +136,7 @@ def _with_key(docs: DataFrame, wanted: DataFrame, others: bool) -> DataFrame:
 
 def _cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the bytes of the phrases asked for out of each text."""
-    for batch in batches:
+    for batch in _slices(batches):
         asked = batch.column("asked")
         counts = np.diff(asked.offsets.to_numpy())
         fields = {f.name: asked.flatten().field(i) for i, f in enumerate(asked.type.value_type)}
@@ -180,9 +189,7 @@ def _order_suffixes(length: int):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             triggers = batch.column("trigger").to_numpy()
             # The last trigger of a batch may go on in the next one.
             border = int(np.searchsorted(triggers, triggers[-1]))
@@ -206,9 +213,7 @@ def _cut_blocks(length: int, width: int):
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             content = batch.column("bytes").to_pylist()
             sizes = np.array([len(c) for c in content], np.int64)
             farthest = batch.column("offset").to_numpy().astype(np.int64)
@@ -261,7 +266,7 @@ def _compare_blocks(phrases: DataFrame, length: int, scratch: Scratch) -> list[D
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the spans out of each text that has any."""
-    for batch in batches:
+    for batch in _slices(batches):
         out = []
         for size, digest, text, spans in zip(*(batch.column(c).to_pylist() for c in ("n_bytes", "whole_sha256", "text", "spans")), strict=True):
             kept, end, removed, runs = [], 0, 0, 0
@@ -274,7 +279,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 end = max(end, span["end"])
             left = None if text is None else b"".join([*kept, text[end:]])
             out.append((removed, runs, digest if left is None else hashlib.sha256(left).hexdigest(), left))
-        removed, runs, digests, left = (list(x) for x in zip(*out)) if out else ([], [], [], [])
+        removed, runs, digests, left = (list(x) for x in zip(*out))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("n_bytes"), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digests, pa.string()), pa.array(left, pa.binary())],
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "changed"],
