@@ -235,9 +235,9 @@ def _cut_blocks(length: int, width: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(c).take(pa.array(row)) for c in ("key", "trigger")), pa.array((batch.column("start").to_numpy()[row] + begin).astype(np.int32)),
-                    pa.array(far.astype(np.int32)), pa.array(parts, pa.binary()), *(pa.array(blocks.mix(x).view(np.int64)) for x in (whole, core)),
+                    pa.array(far.astype(np.int32)), batch.column("covered").take(pa.array(row)), pa.array(parts, pa.binary()), *(pa.array(blocks.mix(x).view(np.int64)) for x in (whole, core)),
                 ],
-                names=["key", "trigger", "start", "offset", "bytes", "whole", "core"],
+                names=["key", "trigger", "start", "offset", "covered", "bytes", "whole", "core"],
             )
 
     return cut
@@ -246,21 +246,29 @@ def _cut_blocks(length: int, width: int):
 def _compare_blocks(phrases: DataFrame, length: int, scratch: Scratch) -> list[DataFrame]:
     """Spans of repeated strings in phrases of very common triggers, which no task could compare together.
 
-    A block that occurs twice is repeated as a whole; one whose core occurs once
-    holds no repeated string. Only what is left is cut into smaller blocks, down to
-    single strings.
+    A block that occurs twice is repeated as a whole; one whose core no other block
+    shares holds no further repeat. What is left is cut into smaller blocks, down to
+    single strings. One copy of a repeated block goes on as well where others share
+    its core: they may repeat a part of it.
     """
     found = []
     width = length - GRAM + 1
+    phrases = phrases.withColumn("covered", F.lit(False))
     while width > 1:
         width = -(-width // PARTS)
-        cut = phrases.mapInArrow(_cut_blocks(length, width), "key long, trigger long, start int, offset int, bytes binary, whole long, core long")
-        cut = scratch.write(cut, "blocks")
-        hashes = cut.select(F.explode(F.array("whole", "core")).alias("hash")).groupBy("hash").agg(F.count("*").alias("n"))
-        hashes = scratch.write(hashes.where("n > 1").select("hash"), "repeated-blocks")
-        wholes, cores = (hashes.withColumnRenamed("hash", c) for c in ("whole", "core"))
-        found.append(cut.join(wholes, "whole", "left_semi").select("key", "start", (F.col("start") + F.length("bytes")).alias("end")))
-        phrases = cut.join(wholes, "whole", "left_anti").join(cores, "core", "left_semi").drop("whole", "core")
+        kinds = "key long, trigger long, start int, offset int, covered boolean, bytes binary, whole long, core long"
+        cut = scratch.write(phrases.mapInArrow(_cut_blocks(length, width), kinds), "blocks")
+        wholes = cut.groupBy("whole").agg(
+            F.min("core").alias("core"), F.min(F.struct("key", "start")).alias("first"), (F.count("*") > 1).alias("repeated"), F.max("covered").alias("covered")
+        )
+        wholes = scratch.write(wholes, "distinct-blocks")
+        repeated = wholes.where("repeated").select("whole")
+        found.append(cut.where("not covered").join(repeated, "whole", "left_semi").select("key", "start", (F.col("start") + F.length("bytes")).alias("end")))
+        # Where all blocks with a core are covered, smaller ones have nothing to add.
+        covered = F.col("repeated") | F.col("covered")
+        cores = wholes.groupBy("core").agg(F.count("*").alias("n"), F.min(covered).alias("done")).where("n > 1 and not done").select("core")
+        firsts = wholes.join(cores, "core", "left_semi").select("whole", "first.key", "first.start", covered.alias("covered"))
+        phrases = cut.drop("core", "covered").join(firsts, ["whole", "key", "start"]).drop("whole")
     return found
 
 

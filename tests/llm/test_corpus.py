@@ -67,6 +67,20 @@ def test_strings_of_a_very_common_trigger_are_counted_alike(docs, monkeypatch):
     assert rows(repeated_bytes.remove_repeated_bytes(docs, 100), *columns) == usual
 
 
+def test_parts_of_repeated_strings_with_a_very_common_trigger_are_found(spark, monkeypatch):
+    """Made-up texts in threes: two agree from 80 bytes before a line on, the third with both from 30 bytes before it on."""
+    draw = random.Random(9)
+    letters = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    held, expected = [], Counter()
+    for i in range(0, 90, 3):
+        far, near = letters(50), letters(30) + letters(200)
+        held += [letters(300) + "1" + far + near, letters(310) + "2" + far + near, letters(320) + "3" + near]
+        expected.update([(i, 280), (i + 1, 280), (i + 2, 230)])
+    docs = spark.createDataFrame(list(enumerate(held)), "doc_id long, text string")
+    monkeypatch.setattr(repeated_bytes, "MANY_PHRASES", 0)
+    assert rows(repeated_bytes.remove_repeated_bytes(docs), "doc_id", "n_removed") == expected
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates_match_brute_force(docs, none, size, percent):
     held = {r.doc_id: r.text or "" for r in docs.collect()}
