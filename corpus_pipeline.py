@@ -8,6 +8,7 @@ folder and reads it again for the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.llm import decontaminate, mixing, near_duplicates, quality, sharding
 from dockflow.llm.jobs import SHARDS
@@ -23,17 +24,24 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
     return scored.where("kept").drop("kept")
 
 
+def _numbered(spark: SparkSession, docs: DataFrame, purpose: str) -> DataFrame:
+    """Stored documents with an ``input_row`` of their own each, since a doc_id can be missing or repeated."""
+    return Scratch(spark, purpose).write(docs.withColumn("input_row", F.monotonically_increasing_id()), "documents")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    docs = _numbered(spark, docs, "keep-one")
+    kept = near_duplicates.group_near_duplicates(docs, carry=["input_row"]).where("kept")
+    return docs.join(kept.select("input_row"), "input_row", "left_semi").drop("input_row")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark."""
     benchmark = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
-    found = decontaminate.find_contamination(docs, benchmark).where("contaminated")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    docs = _numbered(spark, docs, "drop-benchmark")
+    found = decontaminate.find_contamination(docs.select(F.col("input_row").alias("doc_id"), "text"), benchmark).where("contaminated")
+    return docs.join(found.select(F.col("doc_id").alias("input_row")), "input_row", "left_anti").drop("input_row")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ compared with all others, in blocks, so no link between parts is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -94,8 +94,8 @@ def _ids(column: pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _scan(docs: DataFrame, shingle: int, rows: int) -> DataFrame:
-    """Set size, set hashes and band keys of every document."""
+def _scan(docs: DataFrame, shingle: int, rows: int, carry: list[str]) -> DataFrame:
+    """Set size, set hashes and band keys of every document, and its columns in ``carry``."""
     classes = blocks.byte_classes(blocks.SPACES, lower=True)
     bands = SLOTS // rows
 
@@ -111,12 +111,16 @@ def _scan(docs: DataFrame, shingle: int, rows: int) -> DataFrame:
                     band = band * np.uint64(blocks.BASE) + slots[:, :, i]
                 band = blocks.mix(band).view(np.int64)[counts > 0]
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(counts), *(pa.array(x.view(np.int64)) for x in (one, two, key)), blocks.lists(pa.array(band.ravel()), (counts > 0) * bands)],
-                    names=["doc_id", "n_shingles", "one", "two", "key", "bands"],
+                    [
+                        ids, pa.array(counts), *(pa.array(x.view(np.int64)) for x in (one, two, key)), blocks.lists(pa.array(band.ravel()), (counts > 0) * bands),
+                        *(batch.column(c).slice(block.first_row, len(block)) for c in carry),
+                    ],
+                    names=["doc_id", "n_shingles", "one", "two", "key", "bands", *carry],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, n_shingles long, one long, two long, key long, bands array<long>")
+    carried = "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in carry)
+    return docs.select("doc_id", "text", *carry).mapInArrow(scan, f"doc_id {kind}, n_shingles long, one long, two long, key long, bands array<long>{carried}")
 
 
 def _full_sets(docs: DataFrame, shingle: int, wanted: DataFrame) -> DataFrame:
@@ -173,14 +177,15 @@ def _compare_blocks(percent: int):
     return compare
 
 
-def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, carry: Sequence[str] = ()) -> DataFrame:
     """Group documents whose shingle sets overlap.
 
     ``docs`` has doc_id and text. Words stand between spaces and control
     characters, A-Z lower-cased. Two documents are linked when their sets of
     ``shingle``-word runs share ``percent`` per cent of their union or more. Returns
     one row per input row: doc_id, n_shingles, component_id (the smallest doc_id that
-    links lead to) and kept, true for one row of each component, which bears that id.
+    links lead to) and kept, true for one row of each component, which bears that id. Columns named in
+    ``carry`` follow as they are.
 
     Documents without words are linked with nothing and kept. Rows without an id
     can be in a component; they are kept only where none of it has an id. Repeated
@@ -188,7 +193,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
-    rows = scratch.write(_scan(docs, shingle, band_rows(percent)).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    rows = scratch.write(_scan(docs, shingle, band_rows(percent), list(carry)).withColumn("row", F.monotonically_increasing_id()), "signatures")
     head = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     classes = (
         rows.where("n_shingles > 0").groupBy("n_shingles", "one", "two")
@@ -237,5 +242,5 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     named = final.join(leads, "component").select("n_shingles", "one", "two", "lead")
     return rows.join(named, ["n_shingles", "one", "two"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("lead").isNull(), F.col("doc_id")).otherwise(F.col("lead.doc_id")).alias("component_id"),
-        F.coalesce(F.col("row") == F.col("lead.row"), F.lit(True)).alias("kept"),
+        F.coalesce(F.col("row") == F.col("lead.row"), F.lit(True)).alias("kept"), *carry,
     )

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from dockflow.llm import (
     components, decontaminate, fuzzy_passages, line_runs, mixing, near_duplicates, personal_data, quality, repeated_bytes, sharding, url_filter,
 )
@@ -142,6 +143,17 @@ def test_contamination_matches_brute_force(spark, docs, none):
     assert decontaminate.find_contamination(none, benchmark).count() == 0
 
 
+def test_stages_tell_documents_apart_without_ids(spark, scratch_dir):
+    """Made-up texts, some without an id and some that share one."""
+    one, two, three, leaked = (" ".join(made_up_words(i, 60)) for i in range(200, 204))
+    docs = spark.createDataFrame([(None, one), (None, two), (1, three), (1, three), (2, three), (None, leaked), (3, leaked + " end")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns and rows(kept, "*") == Counter([(None, one), (None, two), (1, three), (3, leaked + " end")])
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_texts(spark, docs, scratch_dir)
+    assert rows(clean, "*") == Counter([(None, one), (None, two), (1, three), (1, three), (2, three)])
+
+
 def test_mix_meets_targets_exactly(spark, none):
     sizes = [("a", 7), ("a", 50), ("b", 400), ("c", 31), (None, 12), (None, 0), ("c", 300)]
     docs = spark.createDataFrame([(i, s, "w " * n) for i, (s, n) in enumerate(sizes)] + [(99, "d", None)], "doc_id long, source string, text string")
