@@ -192,6 +192,16 @@ def test_later_copies_of_line_runs_go(spark, none):
     assert line_runs.delete_repeated_runs(none).count() == 0
 
 
+def test_later_copies_of_short_documents_and_long_passages_go(spark):
+    """Made-up texts of one or two lines, and passages of 60 words on one line or two."""
+    words = made_up_words(90, 120)
+    one, half, rest = " ".join(words[:60]), " ".join(words[60:90]), " ".join(words[90:])
+    held = ["only line", "p\nq", f"r\n{one}\ns\n{half}\n{rest}", "only line", "p\nq", f"t\n{one}\nu", f"v\n{half}\n{rest}\nw", f"x\n{half}\ny", "only line\nz"]
+    docs = spark.createDataFrame(list(enumerate(held)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.text for r in line_runs.delete_repeated_runs(docs).collect()}
+    assert found == dict(enumerate([*held[:3], "", "", "t\nu", "v\nw", *held[7:]]))
+
+
 def test_quality_counts_and_verdicts(spark, none):
     plain = (
         "The river rises in the hills to the north of the town and runs for forty miles before it meets the sea. In winter the water is high, "
