@@ -26,8 +26,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Other strings that may identify somebody: up to four letters, then digits with few other signs.
-NUMBER_LIKE = r"(?<![A-Za-z0-9.])[A-Za-z]{0,4}[0-9](?:[-./]?[A-Za-z0-9]){4,30}+(?![A-Za-z0-9])"
+#: Groups of digits, five digits or more in all, with single signs, spaces or brackets between them.
+_GROUPS = r"(?=(?:[^A-Za-z0-9]{0,3}[0-9]){5})\(?[0-9]{1,5}(?:(?:[-./\x20]\(?|\)[-./\x20]?|\()[0-9]{2,8}){1,5}(?![-/]?[A-Za-z0-9]|\.[0-9])"
+#: Other strings that may identify somebody: such groups, or up to four letters, then digits with few other signs.
+NUMBER_LIKE = rf"(?<![A-Za-z0-9.])(?:{_GROUPS}|[A-Za-z]{{0,4}}[0-9](?:[-./]?[A-Za-z0-9]){{4,30}}+(?![A-Za-z0-9]))"
 #: Different seeds that a pattern must lead to, and the share of its strings they must be.
 MIN_SEEDS = 5
 CONFIDENCE = 0.8

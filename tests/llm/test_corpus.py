@@ -238,6 +238,15 @@ def test_contexts_reveal_further_numbers(spark):
     assert spans[90] == "phone:14:27" and spans[91] == ""
 
 
+def test_contexts_reveal_numbers_with_spaces_and_brackets(spark):
+    """Made-up numbers in the usual national forms."""
+    seeds = [(i, f"please ring me on +44 20 7946 {1000 + i} today") for i in range(30)]
+    numbers = ["020 7946 1234", "(020) 7946 0958", "020 (7946) 0958", "01 23 45 67 89", "0207-946-1235", "02079461236"]
+    docs = spark.createDataFrame([*seeds, *((100 + i, f"so ring me on {n} now or at 9") for i, n in enumerate(numbers))], "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert [spans[100 + i] for i in range(len(numbers))] == [f"phone:14:{14 + len(n)}" for n in numbers]
+
+
 def test_long_lists_of_numbers_keep_their_places(spark):
     text = " ".join(["1.2.3.4"] * 700)
     spans = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans.split(",")
