@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import decontaminate, fuzzy_passages, line_runs, mixing, near_duplicates, personal_data, quality, repeated_bytes, sharding
+from dockflow.llm import (
+    decontaminate, fuzzy_passages, inner_products, lexical_search, line_runs, mixing, near_duplicates, personal_data, quality, repeated_bytes, sharding,
+)
 
 #: Names of the shards that a corpus is dealt to.
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -63,3 +65,16 @@ def repeated_byte_strings(spark: SparkSession, source_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, word for word or with changes."""
     return fuzzy_passages.find_shared_passages(_table(spark, source_dir, "documents"))
+
+
+def top_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest rows of ``embeddings`` to every fiftieth one, by inner product of components in steps of 1/256."""
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = _table(spark, source_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    return inner_products.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), k=50)
