@@ -98,12 +98,37 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     return plan_mix(sized, **options).select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
+def source_cuts(sized: DataFrame, **options) -> DataFrame:
+    """Where each source's last pass ends, one row per source.
+
+    ``sized`` has source, size and key, a whole number from 0 on. Returns source, passes (taken whole), cut and
+    share: the last pass takes the documents with keys below ``cut``, and that share of those at it. Without
+    a cut it takes all.
+    """
+    groups = sized.groupBy("source", "key").agg(F.sum("size").alias("size"))
+    planned = plan_mix(Scratch(sized.sparkSession, "mixing").write(groups, "sizes"), **options)
+    passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    share = F.col("taken") / F.greatest("size", F.lit(1)) - F.col("passes")
+    part = planned.withColumn("passes", passes).withColumn("share", share).where("size > 0 or source_size = 0")
+    cut = F.min(F.when(F.col("share") < 1, F.struct("key", "share")))
+    return part.groupBy("source").agg(F.max("passes").alias("passes"), cut.alias("cut")).select("source", "passes", F.col("cut.key").alias("cut"), "cut.share")
+
+
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as its words are taken, whole.
 
-    A last pass that takes at least half of a document's words takes it whole,
-    so a source's words differ from its target by half a document at most.
+    Only sizes are sorted and summed; texts stay where they are. What the last pass takes in part is taken whole from
+    half its words on, so a source's words differ from its target by half a document at most. Of equal rows at the
+    end of a pass as many are taken as fit. Documents without words go with the random keys of
+    their sources; a source without any words is left out. Columns of any name pass through.
     """
-    mixed = plan_mix(with_sizes(docs), **options)
-    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
+    key = F.shiftrightunsigned(F.xxhash64("document.doc_id", "document.text"), 1)
+    packed = docs.select(F.struct(*docs.columns).alias("document")).select("document", F.col("document.source").alias("source"), key.alias("key"))
+    size = F.coalesce(F.regexp_count("document.text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    cuts = source_cuts(packed.select("source", "key", size.alias("size")), **options).withColumnRenamed("source", "cut_source")
+    cuts = Scratch(docs.sparkSession, "mixing").write(cuts, "cuts")
+    placed = packed.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")))
+    whole = placed.where("cut is null or key <> cut").select("document", (F.col("passes") + F.coalesce(F.col("key") < F.col("cut"), F.lit(True)).cast("int")).alias("copies"))
+    last = placed.where("key = cut").groupBy("document", "passes", "share").agg(F.count("*").alias("n"))
+    last = last.select("document", F.col("passes") * F.col("n") + F.round(F.col("share") * F.col("n")))
+    return whole.unionAll(last).select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("document.*")

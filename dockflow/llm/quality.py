@@ -168,4 +168,5 @@ def score_quality(docs: DataFrame, languages: dict[str, Language] = LANGUAGES) -
             & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE + noise),
         )
     )
-    return judged.select(*own, *names)
+    # Inlining ends the run of steps: a filter on the result would otherwise be planned on all of them, written out.
+    return judged.select(*own, F.inline(F.array(F.struct(*names))))

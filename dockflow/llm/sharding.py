@@ -46,10 +46,10 @@ def assign_shards(docs: DataFrame, shards: list[str], slots: int = SLOTS) -> Dat
     """
     spark = docs.sparkSession
     owners = lookup_table(shards, slots)
-    table = spark.createDataFrame([(i, shards[s]) for i, s in enumerate(owners.tolist())], "_slot int, shard string")
-    key = F.xxhash64(F.coalesce(F.col("doc_id"), F.xxhash64("text")) if "text" in docs.columns else F.col("doc_id"))
-    placed = docs.drop("shard").withColumn("_slot", F.pmod(key, F.lit(slots)).cast("int"))
-    return placed.join(F.broadcast(table), "_slot").select(*[c for c in docs.columns if c != "shard"], "shard")
+    table = spark.createDataFrame([(i, shards[s]) for i, s in enumerate(owners.tolist())], "slot int, shard string")
+    key = F.xxhash64(F.coalesce(F.col("doc_id"), F.xxhash64("text"))) if "text" in docs.columns else F.col("doc_id")
+    placed = docs.drop("shard").alias("docs").join(F.broadcast(table.alias("owners")), F.pmod(key, F.lit(slots)) == F.col("owners.slot"))
+    return placed.select("docs.*", "owners.shard")
 
 
 def write_shards(docs: DataFrame, path: str, shards: list[str], files_per_shard: int = 1) -> None:
