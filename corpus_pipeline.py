@@ -12,45 +12,43 @@ from pyspark.sql import functions as F
 
 from dockflow.llm import decontaminate, mixing, near_duplicates, quality, sharding
 from dockflow.llm.jobs import SHARDS
-from dockflow.llm.scratch import Scratch
+from dockflow.llm.scratch import Scratch, temporary_tables
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject.
-
-    The verdicts are stored first: Spark takes far too long to plan a filter on top of the rules' many steps.
-    """
-    scored = Scratch(spark, "quality-rules").write(quality.score_quality(docs).select(*docs.columns, "kept"), "scored")
-    return scored.where("kept").drop("kept")
+    """Drop documents that the quality rules reject. Null texts are empty and go; repeated rows are judged alike."""
+    packed = docs.select("text", "lang", F.struct(*docs.columns).alias("document"))
+    return quality.score_quality(packed).where("kept").select("document.*")
 
 
 def _numbered(spark: SparkSession, docs: DataFrame, purpose: str) -> DataFrame:
-    """Stored documents with an ``input_row`` of their own each, since a doc_id can be missing or repeated."""
-    return Scratch(spark, purpose).write(docs.withColumn("input_row", F.monotonically_increasing_id()), "documents")
+    """Stored documents, each a struct with a number of its own, since a doc_id can be missing or repeated."""
+    packed = docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row"))
+    return Scratch(spark, purpose).write(packed, "documents")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    docs = _numbered(spark, docs, "keep-one")
-    kept = near_duplicates.group_near_duplicates(docs, carry=["input_row"]).where("kept")
-    return docs.join(kept.select("input_row"), "input_row", "left_semi").drop("input_row")
+    """Keep one document of each group of near duplicates. Documents without words, null texts included, all stay."""
+    stored = _numbered(spark, docs, "keep-one")
+    groups = near_duplicates.group_near_duplicates(stored.select("document.doc_id", "document.text", F.col("row").alias("input_row")), carry=["input_row"])
+    return stored.join(groups.where("kept").select(F.col("input_row").alias("row")), "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark."""
+    """Drop documents that hold a passage of a benchmark. Null texts hold none; repeated rows fare alike."""
     benchmark = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
-    docs = _numbered(spark, docs, "drop-benchmark")
-    found = decontaminate.find_contamination(docs.select(F.col("input_row").alias("doc_id"), "text"), benchmark).where("contaminated")
-    return docs.join(found.select(F.col("doc_id").alias("input_row")), "input_row", "left_anti").drop("input_row")
+    stored = _numbered(spark, docs, "drop-benchmark")
+    found = decontaminate.find_contamination(stored.select(F.col("row").alias("doc_id"), "document.text"), benchmark).where("contaminated")
+    return stored.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its target share of words."""
+    """Repeat or leave out documents until every source has its target share of words. A null source is one of its own."""
     return mixing.repeat_documents(docs)
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Add the shard that each document goes to."""
+    """Add the shard that each document goes to, by its doc_id, or by its text without one. A column named ``shard`` is replaced."""
     return sharding.assign_shards(docs, SHARDS)
 
 
@@ -64,9 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table below ``source_dir``."""
+    """Apply all stages to the ``documents`` table below ``source_dir``.
+
+    Columns of any name pass through, and an empty table stays empty. Each stage's result is dropped once the next one is stored.
+    """
     scratch = Scratch(spark, "pipeline")
     docs = spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = scratch.write(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        with temporary_tables():
+            stored = scratch.write(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        scratch.drop(docs)
+        docs = stored
     return docs
