@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm import decontaminate, mixing, near_duplicates, quality, sharding
 from dockflow.llm.jobs import SHARDS
+from dockflow.llm.membership import without_rows
 from dockflow.llm.scratch import Scratch, temporary_tables
 
 
@@ -31,7 +32,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     """Keep one document of each group of near duplicates. Documents without words, null texts included, all stay."""
     stored = _numbered(spark, docs, "keep-one")
     groups = near_duplicates.group_near_duplicates(stored.select("document.doc_id", "document.text", F.col("row").alias("input_row")), carry=["input_row"])
-    return stored.join(groups.where("kept").select(F.col("input_row").alias("row")), "row", "left_semi").select("document.*")
+    return without_rows(stored, groups.where("not kept").select(F.col("input_row").alias("row"))).select("document.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str)
     benchmark = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
     stored = _numbered(spark, docs, "drop-benchmark")
     found = decontaminate.find_contamination(stored.select(F.col("row").alias("doc_id"), "document.text"), benchmark).where("contaminated")
-    return stored.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
+    return without_rows(stored, found.select(F.col("doc_id").alias("row"))).select("document.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
