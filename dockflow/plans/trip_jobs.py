@@ -12,6 +12,7 @@ from dockflow.operators.partitioning import ensure_parallel
 from dockflow.plans.workspace import Workspace
 from dockflow.sources.store import materialize, write_table
 from dockflow.sources.trips import TRIP_COLUMNS, harmonize_trips, listed_rows, split_quarantine
+from dockflow.sources.trips import load_trip_csvs as read_csvs
 
 # Default range of the warehouse extract job (dates, both inclusive at midnight).
 RANGE_MIN_DATE = "2021-06-01"
@@ -59,6 +60,20 @@ def ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return ws.read("trips").select(*TRIP_COLUMNS)
 
 
+def load_trip_csvs(spark: SparkSession, root: str, manifest: DataFrame, folder: str) -> DataFrame:
+    """Load the listed CSV extracts below ``root``, each by its own header, into the trips table in ``folder``.
+
+    Rows whose start time does not parse go to the quarantine table beside it. A rerun replaces both.
+    """
+    harmonized = harmonize_trips(listed_rows(read_csvs(spark, root), manifest))
+    # Text is parsed once; both tables come from the parsed rows.
+    write_table(harmonized.withColumn("readable", F.col("start_ts").isNotNull()), f"{folder}/parsed_trips", partition_by="readable")
+    good, bad = (spark.read.parquet(f"{folder}/parsed_trips").where(F.col("readable") == flag).select(*TRIP_COLUMNS) for flag in (True, False))
+    write_table(good, f"{folder}/trips")
+    write_table(bad, f"{folder}/trips_quarantine")
+    return spark.read.parquet(f"{folder}/trips")
+
+
 def build_od_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly OD counts, written partitioned by month and replaced on rerun."""
     ws = Workspace(spark, source_dir)

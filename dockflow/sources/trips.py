@@ -14,6 +14,11 @@ arrive, and harmonises the three layouts by name:
 
 from __future__ import annotations
 
+import csv
+import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,29 +112,48 @@ def split_quarantine(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips.where(F.col("start_ts").isNotNull()), trips.where(F.col("start_ts").isNull())
 
 
-def _file_place():
-    """Decoded location of a row's file. File names come as URIs, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+def _place(uri):
+    """Decoded path of a file. Names come as URIs, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a file, wherever Spark can read it; the rest is not fetched."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
+def header_columns(line: str) -> tuple[str, ...]:
+    """Names in a header line, in lower case with ``_`` for other signs, so ``Start date`` is ``start_date``.
+
+    Names that no layout has, and missing ones, are empty.
+    """
+    names = next(csv.reader([line.removeprefix("\ufeff")]), [])
+    plain = (re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") for name in names)
+    return tuple(name if name in RAW_COLUMNS else "" for name in plain)
 
 
 def trip_csv_headers(spark: SparkSession, root: str) -> dict[tuple[str, ...], list[str]]:
-    """CSV extracts anywhere below ``root``, grouped by their header.
+    """CSV extracts anywhere below ``root``, grouped by the columns that their headers name.
 
-    Headers are compared in lower case with ``_`` for other signs, so ``Start date``
-    is ``start_date``. A header line names nothing but known columns, which no trip
-    does; finding them takes one pass over the lines and brings one row per file to
-    the driver. Raises ``ValueError`` if a file has none.
+    Only the first line of each file is read, many files at a time. Raises ``ValueError`` if a
+    file names no known column.
     """
-    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.[cC][sS][vV]").text(root)
-    name = lambda c: F.regexp_replace(F.regexp_replace(F.lower(c), "[^a-z0-9]+", "_"), "^_|_$", "")
-    columns = F.transform(F.split("value", ","), name)
-    found = lines.select(_file_place().alias("file"), columns.alias("columns")).where(F.forall("columns", lambda c: c.isin(*RAW_COLUMNS))).distinct()
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for row in found.sort("file").collect():
-        by_header.setdefault(tuple(row.columns), []).append(row.file)
-    unknown = len(lines.inputFiles()) - sum(map(len, by_header.values()))
+    listing = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.[cC][sS][vV]").text(root)
+    files = sorted(unquote(uri) for uri in listing.inputFiles())
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: header_columns(_first_line(spark, file)), files))
+    unknown = [file for file, columns in zip(files, headers) if not any(columns)]
     if unknown:
-        raise ValueError(f"{unknown} CSV files below {root} have no known header")
+        raise ValueError(f"{len(unknown)} CSV files below {root} have no known header, such as {unknown[0]}")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, columns in zip(files, headers):
+        by_header.setdefault(columns, []).append(file)
     return by_header
 
 
@@ -146,13 +170,19 @@ def read_trip_csv(spark: SparkSession, root: str, paths_by_layout: dict[str, lis
 def _read_by_header(spark: SparkSession, root: str, paths_by_header: dict[tuple[str, ...], list[str]]) -> DataFrame:
     """Union of one read per header, since a CSV read binds columns by position.
 
-    Columns that a header lacks are null. ``root`` is the bucket's folder:
-    ``source_file`` is the path below it, as the bucket listing has it.
+    Columns that a header lacks are null, as are empty fields; columns without a known name are dropped. Quoted
+    fields may hold commas, line breaks and doubled quotes, so a file is read by one task; weekly extracts are small
+    enough for that. ``root`` is the bucket's folder: ``source_file`` is the path below it, as the bucket
+    listing has it.
     """
     out = spark.createDataFrame([], RAW_SCHEMA)
+    below = unquote(urlsplit(root).path if "://" in root or root.startswith("file:") else root).rstrip("/") + "/"
     for columns, paths in paths_by_header.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-        rows = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(paths)
-        rows = rows.withColumn("source_file", F.substring_index(_file_place(), root.rstrip("/") + "/", -1))
+        schema = T.StructType([T.StructField(c or f"unnamed {i}", T.StringType()) for i, c in enumerate(columns)])
+        reader = spark.read.schema(schema).options(header=True, enforceSchema=True, multiLine=True, quote='"', escape='"')
+        rows = reader.csv(paths).select(
+            *[F.nullif(F.col(c), F.lit("")).alias(c) for c in dict.fromkeys(columns) if c],
+            F.substring_index(_place(F.col("_metadata.file_path")), below, -1).alias("source_file"),
+        )
         out = out.unionByName(rows, allowMissingColumns=True)
     return out

@@ -100,6 +100,20 @@ def test_csv_extracts_of_all_headers_load_together(spark, tmp_path):
         load_trip_csvs(spark, str(tmp_path))
 
 
+def test_csv_fields_with_line_breaks_quotes_and_nameless_columns(spark, tmp_path):
+    """Made-up extract whose header ends with a column without a name; one file is not listed."""
+    head = "Rental Id,Duration,Bike Id,Start Date,End Date,StartStation Name,Weather,EndStation Name,\n"
+    (tmp_path / "a.csv").write_text(
+        "\ufeff" + head + '1,60,7,04/01/2021 08:00,,"Rose, ""Old""\nLane ",wet,  Hill,\n2,,"",04/01/2021 09:00,,"",dry,"He said ""no""",\n3,5,7,soon,,A,dry,B,\n')
+    (tmp_path / "b.csv").write_text(head + "9,60,7,04/01/2021 08:00,,A,dry,B,\n")
+    manifest = spark.createDataFrame([(" a.csv ",), ("c.csv",)], "entry string")
+    for _ in range(2):
+        found = trip_jobs.load_trip_csvs(spark, str(tmp_path), manifest, str(tmp_path / "out"))
+    rows = [(r.rental_id, r.duration_s, r.bike_id, r.origin, r.dest, r.source_file) for r in found.sort("rental_id").collect()]
+    assert rows == [(1, 60.0, 7, 'Rose, "Old"\nLane ', "  Hill", "a.csv"), (2, None, None, None, 'He said "no"', "a.csv")]
+    assert [r.rental_id for r in spark.read.parquet(str(tmp_path / "out/trips_quarantine")).collect()] == [3]
+
+
 def trip_columns():
     from dockflow.sources.trips import CLASSIC_COLUMNS
 
