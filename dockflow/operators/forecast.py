@@ -314,3 +314,15 @@ def lag_regression(dataset: DataFrame, covariates, model_path: str | None = None
         model.write().overwrite().save(model_path)
     pred = model.transform(rows.where(F.col("split") == "validation"))
     return pred.select("station", "ts", F.col("net").alias("actual"), "prediction")
+
+
+def bikes_docks_required(forecasts: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at the start of each day to serve its forecast net flow.
+
+    They are the largest fall and rise of the day's running total of ``forecast``, which starts at 0.
+    """
+    day = Window.partitionBy("station", F.to_date("ts")).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    totals = forecasts.select("station", F.to_date("ts").alias("date"), "ts", F.sum("forecast").over(day).alias("total"))
+    return (totals.groupBy("station", "date")
+            .agg(F.count("*").alias("hours"), F.greatest(-F.min("total"), F.lit(0.0)).alias("bikes_required"),
+                 F.greatest(F.max("total"), F.lit(0.0)).alias("docks_required"), F.max_by("total", "ts").alias("net_change")))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockflow.operators import identities as ids
+from dockflow.operators import nearest
 from dockflow.operators import stations as st
-from dockflow.plans import covariate_jobs, model_jobs, trip_jobs
+from dockflow.plans import covariate_jobs, model_jobs, stream_jobs, trip_jobs
 from dockflow.plans.workspace import Workspace
-from dockflow.sources.polls import batch_snapshots
+from dockflow.sources.polls import batch_snapshots, latest_places
 from dockflow.streaming.station_status import read_snapshots, station_status_stream
 
 
@@ -73,3 +75,32 @@ def projected_availability(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_capacity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily dock and fleet means per station from the snapshots."""
     return st.station_capacity_trend(snapshots(Workspace(spark, source_dir)))
+
+
+def availability_advice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected bikes and docks at every station and coming hour, with the nearest alternative when there are none."""
+    ws = Workspace(spark, source_dir)
+    return nearest.availability_advice(projected_availability(spark, source_dir), st.current_station_status(snapshots(ws)))
+
+
+def identities(ws: Workspace) -> DataFrame:
+    return ws.staged("station_identities", lambda: ids.link_station_identities(trip_jobs.trips(ws), latest_places(ws.table("station_polls"))),
+                     (*trip_jobs.TRIP_INPUTS, "station_polls"))
+
+
+def link_station_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lasting id of every station number used in trips."""
+    return identities(Workspace(spark, source_dir))
+
+
+def bike_relocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes that were moved between stations without a trip, such as by vans."""
+    ws = Workspace(spark, source_dir)
+    rentals = stream_jobs.incremental_trip_merge(spark, source_dir)
+    return ids.bike_relocations(ids.with_lasting_ids(rentals, identities(ws)))
+
+
+def trip_time_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical riding time between every pair of stations."""
+    ws = Workspace(spark, source_dir)
+    return ids.trip_time_matrix(ids.with_lasting_ids(trip_jobs.trips(ws), identities(ws)))

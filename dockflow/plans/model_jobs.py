@@ -68,6 +68,11 @@ def forecast_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def bikes_docks_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes and docks that each station needs at the start of each coming day to serve its forecast."""
+    return fc.bikes_docks_required(forecasts(Workspace(spark, source_dir)))
+
+
 def evaluate_station_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registered-model forecasts scored on the validation days; metrics appended to the runs table."""
     ws = Workspace(spark, source_dir)

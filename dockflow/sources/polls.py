@@ -90,3 +90,12 @@ def invalid_polls(polls: DataFrame) -> DataFrame:
 def batch_snapshots(polls: DataFrame) -> DataFrame:
     """Snapshot rows of a batch read: copies of a poll (same poll_id) count once."""
     return snapshot_rows(polls.dropDuplicates(["poll_id"]))
+
+
+def latest_places(polls: DataFrame) -> DataFrame:
+    """Terminal, place_id and place_name of every station that has a terminal, from the latest snapshot that lists it."""
+    places = (polls.where(valid_payload())
+              .select("fetched_at", "poll_id", F.explode(F.from_json("payload", T.ArrayType(PLACE))).alias("place"))
+              .select("fetched_at", "poll_id", _prop(ID_PROPERTY).alias("terminal"), F.col("place.id").alias("place_id"), F.col("place.commonName").alias("place_name")))
+    latest = F.max_by(F.struct("place_id", "place_name"), F.struct("fetched_at", "poll_id", "place_id", "place_name"))
+    return places.where("terminal is not null").groupBy("terminal").agg(latest.alias("place")).select("terminal", "place.*")
