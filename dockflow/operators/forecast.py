@@ -324,5 +324,5 @@ def bikes_docks_required(forecasts: DataFrame) -> DataFrame:
     day = Window.partitionBy("station", F.to_date("ts")).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     totals = forecasts.select("station", F.to_date("ts").alias("date"), "ts", F.sum("forecast").over(day).alias("total"))
     return (totals.groupBy("station", "date")
-            .agg(F.count("*").alias("hours"), F.greatest(-F.min("total"), F.lit(0.0)).alias("bikes_required"),
-                 F.greatest(F.max("total"), F.lit(0.0)).alias("docks_required"), F.max_by("total", "ts").alias("net_change")))
+            .agg(F.count("*").alias("hours"), F.greatest(F.lit(0.0), -F.min("total")).alias("bikes_required"),
+                 F.greatest(F.lit(0.0), F.max("total")).alias("docks_required"), F.max_by("total", "ts").alias("net_change")))

@@ -10,7 +10,7 @@ from dockflow.operators import stations as st
 from dockflow.plans import covariate_jobs, model_jobs, stream_jobs, trip_jobs
 from dockflow.plans.workspace import Workspace
 from dockflow.sources.polls import batch_snapshots, latest_places
-from dockflow.streaming.station_status import read_snapshots, station_status_stream
+from dockflow.streaming.station_status import compact_snapshots, read_snapshots, station_status_stream
 
 
 def snapshots(ws: Workspace) -> DataFrame:
@@ -22,14 +22,23 @@ def zones(ws: Workspace) -> DataFrame:
     return st.station_zones(snapshots(ws))
 
 
-def stream_station_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the snapshot stream over every landed poll, then return the snapshot table."""
-    ws = Workspace(spark, source_dir)
+def _stream_snapshots(ws: Workspace) -> str:
+    """Run the snapshot stream over every landed poll and return the place of its table."""
     table = ws.path("streams/station_snapshots")
-    station_status_stream(spark, ws.landed("station_polls"), table,
+    station_status_stream(ws.spark, ws.landed("station_polls"), table,
                           ws.path("streams/station_polls_quarantine"),
                           ws.checkpoint("station_snapshots"))
-    return read_snapshots(spark, table)
+    return table
+
+
+def stream_station_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the snapshot stream over every landed poll, then return the snapshot table."""
+    return read_snapshots(spark, _stream_snapshots(Workspace(spark, source_dir)))
+
+
+def compact_status_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the small files of the snapshot table into few per day; returns what each day holds."""
+    return compact_snapshots(spark, _stream_snapshots(Workspace(spark, source_dir)))
 
 
 def current_station_status(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.sources.polls import POLL_SCHEMA, SNAPSHOT_COLUMNS, invalid_polls, snapshot_rows
-from dockflow.streaming.sinks import BATCH_COLUMN, read_batches, run_stream, write_batch
+from dockflow.streaming.compaction import compact, read_log
+from dockflow.streaming.sinks import run_stream, write_batch
 
 
 def station_status_stream(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
@@ -33,4 +35,12 @@ def station_status_stream(spark: SparkSession, source: str, table: str, quaranti
 
 
 def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, table).drop(BATCH_COLUMN).select(*SNAPSHOT_COLUMNS)
+    return read_log(spark, table, SNAPSHOT_COLUMNS)
+
+
+def compact_snapshots(spark: SparkSession, table: str) -> DataFrame:
+    """Store the snapshot table by the day of capture, in few files, and return what each day holds."""
+    compact(spark, table, SNAPSHOT_COLUMNS, "captured_at")
+    return (read_snapshots(spark, table).groupBy(F.to_date("captured_at").alias("day"))
+            .agg(F.count_distinct("poll_id").alias("snapshots"), F.count("*").alias("station_rows"),
+                 F.min("captured_at").alias("first_captured_at"), F.max("captured_at").alias("last_captured_at")))

@@ -5,9 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from dockflow.operators.od import od_hourly
-from dockflow.sources.polls import POLL_SCHEMA, batch_snapshots
+from dockflow.sources.polls import POLL_SCHEMA, SNAPSHOT_COLUMNS, batch_snapshots
 from dockflow.sources.trips import RAW_COLUMNS, harmonize_trips, listed_rows
-from dockflow.streaming.station_status import read_snapshots, station_status_stream
+from dockflow.streaming import compaction
+from dockflow.streaming.station_status import compact_snapshots, read_snapshots, station_status_stream
 from dockflow.streaming.trips import (newest_per_rental, od_upsert_stream, read_merged_trips, read_od,
                                       trip_merge_stream)
 from tests.helpers import assert_same_rows
@@ -86,3 +87,40 @@ def test_trip_merge_is_order_independent(spark, small_dir, scratch_dir):
     want = newest_per_rental(trips.where(F.col("rental_id").isNotNull() & F.col("start_ts").isNotNull()))
     assert_same_rows(results[0], want.toPandas())
     assert results[0]["rental_id"].is_unique
+
+
+def test_snapshot_log_is_merged_by_day_while_the_stream_goes_on(spark, small_dir, scratch_dir):
+    polls = spark.read.parquet(f"{small_dir}/station_polls.parquet")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    table, quarantine, ckpt = (os.path.join(scratch_dir, n) for n in ("table", "quarantine", "ckpt"))
+    run = lambda: station_status_stream(spark, landing, table, quarantine, ckpt, max_files_per_trigger=1)
+    rows = lambda: read_snapshots(spark, table).toPandas()
+    for part in range(4):
+        land(polls.where(F.pmod("poll_id", F.lit(5)) == part), landing, f"part-{part}")
+    run()
+    before = rows()
+    days = compact_snapshots(spark, table).toPandas()
+    assert_same_rows(rows(), before)
+    assert days["station_rows"].sum() == len(before) and days["day"].is_unique
+    merged = spark.read.parquet(f"{table}/_by_day/upto=3")
+    assert merged.select("day", F.to_date("captured_at").alias("day2")).where("day <> day2").isEmpty()
+    assert len(merged.inputFiles()) == len(days)
+
+    # A second run has nothing to do; a run that stopped halfway left an incomplete folder, which nobody reads.
+    written = sorted(os.listdir(f"{table}/_by_day"))
+    assert not compaction.compact(spark, table, SNAPSHOT_COLUMNS, "captured_at") and sorted(os.listdir(f"{table}/_by_day")) == written
+    merged.where("day is not null").limit(3).drop("day").write.parquet(f"{table}/_by_day/upto=4/day=2021-01-01")
+    os.makedirs(f"{table}/_by_day/upto=4", exist_ok=True)
+    assert_same_rows(rows(), before)
+
+    # Later snapshots of the same days, and of a new one, are read at once and merged by the next run.
+    land(polls.where(F.pmod("poll_id", F.lit(5)) == 4), landing, "part-4")
+    run()
+    want = batch_snapshots(polls).toPandas()
+    assert_same_rows(rows(), want)
+    assert compact_snapshots(spark, table).agg(F.sum("station_rows")).first()[0] == len(want)
+    assert_same_rows(rows(), want)
+    unread = compaction.superseded(spark, table)
+    read = read_snapshots(spark, table).inputFiles()
+    assert any("batch_id=0" in f for f in unread) and not any(file.startswith("file://" + f.removeprefix("file:") + "/") for f in unread for file in read)
