@@ -1,4 +1,4 @@
-"""Seasonal ARIMA with regressors, fitted per station by two-stage least squares.
+"""Choosing a seasonal ARIMA order per station, with fits by two-stage least squares.
 
 The fit follows Hannan and Rissanen (1982): a long autoregression estimates
 the innovations, then the differenced series is regressed on its own lags,
@@ -11,12 +11,9 @@ comparing every candidate on one common sample.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockflow.operators.partitioning import spread
 
@@ -141,57 +138,6 @@ def stepwise_search(y, X=None, d=1, period=24, max_p=7, max_q=7, max_sp=1, max_s
     return best, sum(1 for f in cache.values() if f is not None)
 
 
-def psi_weights(fit: ArimaFit, horizon: int) -> np.ndarray:
-    """MA(infinity) weights of the fitted model, integrated ``d`` times."""
-    phi = np.zeros(max(fit.ar_lags + [0]) + 1)
-    theta = np.zeros(max(fit.ma_lags + [0]) + 1)
-    for name, b in zip(fit.names, fit.beta):
-        if name.startswith("ar.L"):
-            phi[int(name[4:])] = b
-        elif name.startswith("ma.L"):
-            theta[int(name[4:])] = b
-    psi = np.zeros(horizon)
-    psi[0] = 1.0
-    for j in range(1, horizon):
-        acc = theta[j] if j < len(theta) else 0.0
-        for i in range(1, min(j, len(phi) - 1) + 1):
-            acc += phi[i] * psi[j - i]
-        psi[j] = acc
-    for _ in range(fit.d):
-        psi = np.cumsum(psi)
-    return psi
-
-
-def forecast(fit: ArimaFit, y, X_future=None, horizon: int = 24, X_last=None):
-    """Point forecasts and standard errors ``horizon`` steps past the end of ``y``."""
-    y = np.asarray(y, dtype="float64")
-    z = list(np.diff(y, n=fit.d) if fit.d else y)
-    e = list(np.zeros(len(z)))
-    e[-len(fit.resid):] = list(fit.resid)
-    coef = fit.params()
-    if X_future is not None:
-        X_future = np.nan_to_num(np.asarray(X_future, dtype="float64"))
-        X_last = np.nan_to_num(np.asarray(X_last, dtype="float64"))
-    zf = []
-    for h in range(horizon):
-        val = coef.get("const", 0.0)
-        if X_future is not None and X_future.shape[1]:
-            prev = X_last if h == 0 else X_future[h - 1]
-            dx = X_future[h] - prev if fit.d else X_future[h]
-            val += sum(coef.get(f"x{j}", 0.0) * dx[j] for j in range(X_future.shape[1]))
-        for L in fit.ar_lags:
-            val += coef[f"ar.L{L}"] * z[len(z) - L]
-        for L in fit.ma_lags:
-            val += coef[f"ma.L{L}"] * e[len(e) - L]
-        z.append(val)
-        e.append(0.0)
-        zf.append(val)
-    zf = np.array(zf)
-    level = np.cumsum(zf) + y[-1] if fit.d == 1 else zf
-    se = np.sqrt(fit.sigma2 * np.cumsum(psi_weights(fit, horizon) ** 2))
-    return level, se
-
-
 def _fit_row(station, fit: ArimaFit, tried: int) -> dict:
     return {"station": station, "p": fit.p, "d": fit.d, "q": fit.q, "sp": fit.sp, "sq": fit.sq,
             "period": fit.period, "nobs": fit.nobs, "sigma2": fit.sigma2, "aic": fit.aic,
@@ -204,24 +150,6 @@ def _unfit(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([row]).astype({c: "Int32" for c in ("p", "d", "q", "sp", "sq", "period")})
 
 
-def sarimax_fits(series: DataFrame, regressors: tuple[str, ...], order=(1, 1, 1), seasonal=(1, 1),
-                 period: int = 24) -> DataFrame:
-    """Fit one fixed-order seasonal ARIMA with regressors per station."""
-    p, d, q = order
-    sp, sq = seasonal
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts")
-        y = pdf["net"].to_numpy(dtype="float64")
-        X = pdf[list(regressors)].to_numpy(dtype="float64") if regressors else None
-        try:
-            fit = fit_arima(y, X, p, d, q, sp, sq, period)
-        except (ValueError, np.linalg.LinAlgError):
-            return _unfit(pdf)
-        return pd.DataFrame([_fit_row(pdf["station"].iloc[0], fit, 1)])
-    return spread(series, "station").groupBy("station").applyInPandas(run, FIT_SCHEMA)
-
-
 def auto_arima(series: DataFrame, period: int = 24, d: int = 1, max_p: int = 7, max_q: int = 7) -> DataFrame:
     """Stepwise AIC order search per station; the winning fit, one row per station."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -236,38 +164,3 @@ def auto_arima(series: DataFrame, period: int = 24, d: int = 1, max_p: int = 7,
 
 
 FIT_SCHEMA_COLUMNS = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
-
-INTERVAL_SCHEMA = ("station string, h int, ts timestamp_ntz, forecast double, se double, "
-                   "lower double, upper double, order_json string")
-
-
-def forecast_intervals(history: DataFrame, future: DataFrame, regressors: tuple[str, ...],
-                       order=(1, 1, 1), seasonal=(1, 1), period: int = 24, z: float = 1.96) -> DataFrame:
-    """Fit on ``history`` and forecast the hours of ``future`` (which carries the regressors).
-
-    A station whose history can't be fitted keeps its hours, without a forecast.
-    """
-    p, d, q = order
-    sp, sq = seasonal
-    tagged = (history.select("station", "ts", "net", *regressors, F.lit(0).alias("_future"))
-              .unionByName(future.select("station", "ts", F.lit(None).cast("bigint").alias("net"),
-                                         *regressors, F.lit(1).alias("_future"))))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts")
-        hist, fut = pdf[pdf["_future"] == 0], pdf[pdf["_future"] == 1]
-        if fut.empty:
-            return pd.DataFrame(columns=[c.split()[0] for c in INTERVAL_SCHEMA.split(", ")])
-        y = hist["net"].to_numpy(dtype="float64")
-        X = hist[list(regressors)].to_numpy(dtype="float64") if regressors else None
-        Xf = fut[list(regressors)].to_numpy(dtype="float64") if regressors else None
-        try:
-            fit = fit_arima(y, X, p, d, q, sp, sq, period)
-            level, se = forecast(fit, y, Xf, len(fut), X[-1] if X is not None else None)
-        except (ValueError, np.linalg.LinAlgError):
-            level = se = np.full(len(fut), np.nan)
-        return pd.DataFrame({"station": fut["station"].to_numpy(), "h": np.arange(1, len(fut) + 1, dtype="int32"),
-                             "ts": fut["ts"].to_numpy(), "forecast": level, "se": se,
-                             "lower": level - z * se, "upper": level + z * se,
-                             "order_json": json.dumps({"order": [p, d, q], "seasonal": [sp, 0, sq, period]})})
-    return spread(tagged, "station").groupBy("station").applyInPandas(run, INTERVAL_SCHEMA)

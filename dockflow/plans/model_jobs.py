@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.timeparse import ntz_lit
-from dockflow.operators import arima
+from dockflow.operators import arima, sarima
 from dockflow.operators import forecast as fc
 from dockflow.operators import series as ser
 from dockflow.operators.covariates import COVARIATE_COLUMNS
-from dockflow.plans import series_jobs
+from dockflow.plans import covariate_jobs, series_jobs
 from dockflow.plans.workspace import Workspace
 from dockflow.sources.store import write_table
 
 HORIZON = 3984
 COMPARE_HOURS = 168
 SEASON = 24
+SARIMA_ORDER = sarima.Order(1, 1, 1, 1, 0, 1, SEASON)
 
 
 def _runs_rows(df: DataFrame, kind: str, params: dict, metrics: dict) -> DataFrame:
@@ -123,15 +124,14 @@ def lag_regression_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.lag_regression(series_jobs.dataset(ws), COVARIATE_COLUMNS, ws.path("lag_regression_model"))
 
 
-def _train_with_covariates(ws: Workspace) -> DataFrame:
-    return series_jobs.dataset(ws).where(F.col("split") == "train").select("station", "ts", "net", *COVARIATE_COLUMNS)
+def _regressors(ws: Workspace) -> sarima.HourlyRegressors:
+    return sarima.HourlyRegressors(covariate_jobs.covariates(ws), COVARIATE_COLUMNS)
 
 
 def sarimax_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """ARIMA(1,1,1)(1,0,1,24) with the 23 covariates as regressors, per station; stored as a table."""
     ws = Workspace(spark, source_dir)
-    fits = arima.sarimax_fits(_train_with_covariates(ws), COVARIATE_COLUMNS, (1, 1, 1), (1, 1), SEASON)
-    write_table(fits, ws.path("sarimax_fits"))
+    write_table(sarima.sarimax_fits(series_jobs.train(ws), _regressors(ws), SARIMA_ORDER), ws.path("sarimax_fits"))
     return ws.read("sarimax_fits")
 
 
@@ -149,4 +149,4 @@ def forecast_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     ds = series_jobs.dataset(ws)
     history = ds.where(F.col("split") == "train")
     future = fc.first_hours(ds.where(F.col("split") == "validation"), COMPARE_HOURS)
-    return arima.forecast_intervals(history, future, COVARIATE_COLUMNS, (1, 1, 1), (1, 1), SEASON)
+    return sarima.forecast_intervals(history, future, _regressors(ws), SARIMA_ORDER)

@@ -1,14 +1,9 @@
 """Seasonal ARIMA fits on simulated series with known coefficients."""
 
-import datetime as dt
-
 import numpy as np
 
 from dockflow.operators import arima
 
-START = dt.datetime(2022, 1, 3)
-
-
 def test_seasonal_and_regressor_terms_are_recovered():
     rng = np.random.default_rng(5)
     n = 6000
@@ -25,17 +20,3 @@ def test_moving_average_term_is_recovered():
     fit = arima.fit_arima(e[1:] + 0.6 * e[:-1], p=0, d=0, q=1)
     assert abs(fit.params()["ma.L1"] - 0.6) < 0.05
     assert abs(fit.sigma2 - 1) < 0.1
-
-
-def test_intervals_cover_what_follows_and_short_stations_stay(spark):
-    rng = np.random.default_rng(7)
-    walks = {f"s{i:02d}": np.cumsum(rng.standard_normal(424)) for i in range(60)} | {"short": np.zeros(28)}
-    rows = [(s, START + dt.timedelta(hours=h), float(v), h >= len(w) - 24) for s, w in walks.items() for h, v in enumerate(w)]
-    df = spark.createDataFrame(rows, "station string, ts timestamp_ntz, net double, later boolean")
-    got = arima.forecast_intervals(df.where("not later"), df.where("later"), (), (1, 1, 1), (0, 0))
-    held = got.join(df.select("station", "ts", "net"), ["station", "ts"]).toPandas()
-    short = held[held["station"] == "short"]
-    assert len(short) == 24 and short["forecast"].isna().all()
-    rest = held[held["station"] != "short"]
-    assert len(rest) == 60 * 24
-    assert 0.88 < ((rest["net"] >= rest["lower"]) & (rest["net"] <= rest["upper"])).mean() < 0.99
