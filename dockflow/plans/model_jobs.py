@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.timeparse import ntz_lit
-from dockflow.operators import arima, sarima
+from dockflow.operators import arima, carried, sarima
 from dockflow.operators import forecast as fc
 from dockflow.operators import series as ser
 from dockflow.operators.covariates import COVARIATE_COLUMNS
@@ -74,6 +74,19 @@ def bikes_docks_required(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.bikes_docks_required(forecasts(Workspace(spark, source_dir)))
 
 
+def forecast_coming_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecasts for the week after the newest trips; stored, and the registry stays as it is."""
+    ws = Workspace(spark, source_dir)
+    write_table(carried.forecast_coming_week(registry(ws), series_jobs.dataset(ws)), ws.path("coming_week"))
+    return ws.read("coming_week")
+
+
+def backtest_station_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the error of each station's fitted model grows with lead time, to decide how often to renew forecasts."""
+    ws = Workspace(spark, source_dir)
+    return carried.backtest_station_models(registry(ws), series_jobs.dataset(ws))
+
+
 def evaluate_station_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registered-model forecasts scored on the validation days; metrics appended to the runs table."""
     ws = Workspace(spark, source_dir)

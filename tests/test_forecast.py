@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 
-from dockflow.operators import arima
+from dockflow.operators import arima, sarima
 from dockflow.operators import forecast as fc
 
 T0 = dt.datetime(2021, 1, 4, 0, 0)  # a Monday at midnight
@@ -78,7 +78,9 @@ def test_arima_recovers_ar_coefficient():
     y = np.cumsum(z)
     fit = arima.fit_arima(y, None, 1, 1, 0, 0, 0, 24)
     assert abs(fit.params()["ar.L1"] - 0.6) < 0.05
-    level, se = arima.forecast(fit, y, None, 5)
+    exact = sarima.fit(y, None, sarima.Order(1, 1, 0, 0, 0, 0))
+    assert abs(exact.params["ar.L1"] - 0.6) < 0.05
+    level, se = sarima.forecast(exact, y, None, None, 5)
     assert len(level) == 5 and np.all(np.diff(se) > 0)
     best, tried = arima.stepwise_search(y, None, 1, 24, 3, 3, seasonal=False)
     assert best.p >= 1 and tried >= 4
