@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from dockflow.operators.partitioning import spread
 
-FIT_SCHEMA = ("station string, p int, d int, q int, sp int, sq int, period int, nobs bigint, "
+FIT_SCHEMA = ("station string, p int, d int, q int, sp int, sd int, sq int, period int, nobs bigint, "
               "sigma2 double, aic double, models_tried int, params map<string,double>")
 
 
@@ -98,6 +98,33 @@ def fit_arima(y, X=None, p=1, d=1, q=1, sp=0, sq=0, period=24, start: int | None
     return ArimaFit(p, d, q, sp, sq, period, ar_lags, ma_lags, beta, names, sigma2, m, aic, resid)
 
 
+def seasonal_strength(y: np.ndarray, period: int) -> float:
+    """Share of the detrended variance that a fixed season explains, from 0 to 1 (Wang, Smith and Hyndman 2006)."""
+    width = period + 1 - period % 2
+    ends = np.r_[0.5, np.ones(width - 2), 0.5] if period % 2 == 0 else np.ones(width)
+    trend = np.convolve(y, ends / ends.sum(), "valid")
+    rest = y[width // 2 : width // 2 + len(trend)] - trend
+    place = np.arange(len(rest)) % period
+    season = (np.bincount(place, rest, period) / np.maximum(np.bincount(place, minlength=period), 1))[place]
+    return max(0.0, 1.0 - np.var(rest - season) / np.var(rest)) if np.var(rest) > 0 else 0.0
+
+
+def is_stationary(y: np.ndarray) -> bool:
+    """Whether the test of Kwiatkowski, Phillips, Schmidt and Shin (1992) keeps a constant level at 5 per cent."""
+    e = y - y.mean()
+    lags = int(3 * np.sqrt(len(e)) / 13)
+    spread_out = e @ e + 2 * sum((1 - k / (lags + 1)) * (e[k:] @ e[:-k]) for k in range(1, lags + 1))
+    return bool(np.sum(np.cumsum(e) ** 2) < 0.463 * len(e) * spread_out) or not e.any()
+
+
+def choose_differences(y: np.ndarray, period: int, d: int | None = None) -> tuple[int, int]:
+    """How often to difference: plainly, unless ``d`` says so, and by season."""
+    seasonal = int(len(y) > 3 * period and seasonal_strength(y, period) > 0.64)
+    if seasonal:
+        y = y[period:] - y[:-period]
+    return int(not is_stationary(y)) if d is None else d, seasonal
+
+
 def stepwise_search(y, X=None, d=1, period=24, max_p=7, max_q=7, max_sp=1, max_sq=1, seasonal=True):
     """Stepwise AIC search over (p, q, sp, sq); returns (best fit, models tried)."""
     top = max(_lags(max_p, max_sp, period) + _lags(max_q, max_sq, period) + [0])
@@ -138,8 +165,8 @@ def stepwise_search(y, X=None, d=1, period=24, max_p=7, max_q=7, max_sp=1, max_s
     return best, sum(1 for f in cache.values() if f is not None)
 
 
-def _fit_row(station, fit: ArimaFit, tried: int) -> dict:
-    return {"station": station, "p": fit.p, "d": fit.d, "q": fit.q, "sp": fit.sp, "sq": fit.sq,
+def _fit_row(station, fit: ArimaFit, sd: int, tried: int) -> dict:
+    return {"station": station, "p": fit.p, "d": fit.d, "q": fit.q, "sp": fit.sp, "sd": sd, "sq": fit.sq,
             "period": fit.period, "nobs": fit.nobs, "sigma2": fit.sigma2, "aic": fit.aic,
             "models_tried": tried, "params": fit.params()}
 
@@ -147,19 +174,25 @@ def _fit_row(station, fit: ArimaFit, tried: int) -> dict:
 def _unfit(pdf: pd.DataFrame) -> pd.DataFrame:
     """The row of a station whose series can't be fitted: no order, no coefficients."""
     row = dict.fromkeys(FIT_SCHEMA_COLUMNS) | {"station": pdf["station"].iloc[0], "nobs": len(pdf), "models_tried": 0}
-    return pd.DataFrame([row]).astype({c: "Int32" for c in ("p", "d", "q", "sp", "sq", "period")})
+    return pd.DataFrame([row]).astype({c: "Int32" for c in ("p", "d", "q", "sp", "sd", "sq", "period")})
 
 
-def auto_arima(series: DataFrame, period: int = 24, d: int = 1, max_p: int = 7, max_q: int = 7) -> DataFrame:
-    """Stepwise AIC order search per station; the winning fit, one row per station."""
+def auto_arima(series: DataFrame, period: int = 24, d: int | None = 1, max_p: int = 7, max_q: int = 7) -> DataFrame:
+    """Stepwise AIC order search per station; the winning fit, one row per station.
+
+    A series with a strong fixed season is differenced by season first. Without ``d``, a test for a
+    constant level decides on plain differencing.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts")
-        y = pdf["net"].to_numpy(dtype="float64")
+        y = pdf.sort_values("ts")["net"].to_numpy(dtype="float64")
         try:
-            fit, tried = stepwise_search(y, None, d, period, max_p, max_q)
+            plain, seasonal = choose_differences(y, period, d)
+            if seasonal:
+                y = y[period:] - y[:-period]
+            fit, tried = stepwise_search(y, None, plain, period, max_p, max_q)
         except (ValueError, np.linalg.LinAlgError):
             return _unfit(pdf)
-        return pd.DataFrame([_fit_row(pdf["station"].iloc[0], fit, tried)])
+        return pd.DataFrame([_fit_row(pdf["station"].iloc[0], fit, seasonal, tried)])
     return spread(series.select("station", "ts", "net"), "station").groupBy("station").applyInPandas(run, FIT_SCHEMA)
 
 
