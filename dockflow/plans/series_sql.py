@@ -203,7 +203,7 @@ acf_cum AS (
 
 STATION_ACF_SQL = _acf_cte(48) + """
 SELECT station, CAST(lag AS INTEGER) AS lag, acf,
-       CASE WHEN acf IS NOT NULL THEN 1.96 * sqrt((1 + 2 * cum) / n) END AS band, CAST(n AS BIGINT) AS n
+       CASE WHEN acf IS NOT NULL OR lag = 1 THEN 1.96 * sqrt((1 + 2 * cum) / n) END AS band, CAST(n AS BIGINT) AS n
 FROM acf_cum
 """
 
