@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.timeparse import ntz_lit
-from dockflow.operators import arima, carried, sarima
+from dockflow.operators import arima, carried, daily, sarima
 from dockflow.operators import forecast as fc
 from dockflow.operators import series as ser
 from dockflow.operators.covariates import COVARIATE_COLUMNS
-from dockflow.plans import covariate_jobs, series_jobs
+from dockflow.plans import covariate_jobs, series_jobs, trip_jobs
 from dockflow.plans.workspace import Workspace
 from dockflow.sources.store import write_table
 
@@ -107,6 +107,16 @@ def in_sample_fitted(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.in_sample_fitted(series_jobs.train(ws), fc.newest_models(registry(ws)))
 
 
+def forecast_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trips per station for the last 28 days, held out, and the next 28; the bends of each trend are stored."""
+    ws = Workspace(spark, source_dir)
+    holidays = [r.date for r in covariate_jobs.holidays(ws).select("date").distinct().collect()]
+    write_table(daily.forecast_daily_demand(trip_jobs.flow(ws), holidays), ws.path("daily_demand"))
+    found = ws.read("daily_demand")
+    write_table(found.select("station", F.inline("bends")), ws.path("daily_demand_bends"))
+    return found.drop("bends")
+
+
 def harmonic_regression_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.harmonic_regression(series_jobs.train(Workspace(spark, source_dir)))
 
