@@ -31,17 +31,20 @@ def _w():
     return Window.partitionBy("station").orderBy("ts")
 
 
-def acf_sums(series: DataFrame, max_lag: int, value: str = "net") -> DataFrame:
-    """Per station: n, sum of centred squares and lagged cross sums for lags 1..max_lag."""
+def acf_sums(series: DataFrame, max_lag: int, value: str = "net", *more) -> DataFrame:
+    """Per station: n, sum of centred squares and lagged cross sums for lags 1..max_lag.
+
+    Further aggregates in ``more`` can use ``yc``, the centred value, and ``mean``.
+    """
     w = _w()
-    centred = series.select("station", "ts", (F.col(value).cast("double")
-                                              - F.avg(F.col(value).cast("double")).over(Window.partitionBy("station"))
-                                              ).alias("yc"))
-    lagged = centred.select("station", "yc", *[(F.col("yc") * F.lag("yc", k).over(w)).alias(f"p{k}")
+    mean = F.avg(F.col(value).cast("double")).over(Window.partitionBy("station"))
+    centred = (series.select("station", "ts", F.col(value).cast("double").alias("y"), mean.alias("mean"))
+               .select("station", "ts", "mean", (F.col("y") - F.col("mean")).alias("yc")))
+    lagged = centred.select("station", "mean", "yc", *[(F.col("yc") * F.lag("yc", k).over(w)).alias(f"p{k}")
                                                for k in range(1, max_lag + 1)])
     return lagged.groupBy("station").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("yc") * F.col("yc")).alias("s0"),
-        *[F.coalesce(F.sum(f"p{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(1, max_lag + 1)])
+        *[F.coalesce(F.sum(f"p{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(1, max_lag + 1)], *more)
 
 
 def acf(series: DataFrame, max_lag: int = 48, value: str = "net") -> DataFrame:
@@ -211,14 +214,8 @@ def decompose(series: DataFrame, period: int = 24, value: str = "net") -> DataFr
 def residual_diagnostics(decomposed: DataFrame, lags: int = 10) -> DataFrame:
     """Moments, largest standardised residual and acf at lags 1..lags per station."""
     r = decomposed.where(F.col("residual").isNotNull()).select("station", "ts", "residual")
-    moments = r.groupBy("station").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("residual").alias("mean"), F.stddev_samp("residual").alias("std"),
-        F.skewness("residual").alias("skewness"), F.kurtosis("residual").alias("kurtosis"))
-    extremes = (r.join(moments.select("station", "mean"), "station")
-                .groupBy("station").agg(F.max(F.abs(F.col("residual") - F.col("mean"))).alias("max_dev")))
-    sums = acf_sums(r, lags, "residual")
-    acf_arr = F.array(*[F.when(F.col("s0") != 0, F.col(f"s{k}") / F.col("s0")) for k in range(1, lags + 1)])
-    acfs = sums.select("station", acf_arr.alias("acf"))
-    return (moments.join(extremes, "station").join(acfs, "station")
-            .select("station", F.col("n").cast("bigint"), "mean", "std", "skewness", "kurtosis",
-                    F.when(F.col("std") > 0, F.col("max_dev") / F.col("std")).alias("max_abs_z"), "acf"))
+    sums = acf_sums(r, lags, "residual", F.first("mean").alias("mean"), F.stddev_samp("yc").alias("std"),
+                    F.skewness("yc").alias("skewness"), F.kurtosis("yc").alias("kurtosis"), F.max(F.abs("yc")).alias("max_dev"))
+    acfs = F.array(*[F.when(F.col("s0") != 0, F.col(f"s{k}") / F.col("s0")) for k in range(1, lags + 1)])
+    return sums.select("station", F.col("n").cast("bigint"), "mean", "std", "skewness", "kurtosis",
+                       F.when(F.col("std") > 0, F.col("max_dev") / F.col("std")).alias("max_abs_z"), acfs.alias("acf"))

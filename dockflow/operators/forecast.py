@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from dockflow.functions.calendar import hour_of_week
 from dockflow.functions.text import display_name
-from dockflow.functions.timeparse import add_hours
+from dockflow.functions.timeparse import add_hours, ntz_lit
 from dockflow.operators.partitioning import spread
 
 WEEK = 168
@@ -281,8 +281,7 @@ def lag_features(dataset: DataFrame, covariates, steps: int = 24) -> DataFrame:
     """The previous ``steps`` net values (the sequence window's net entries) plus current covariates."""
     w = Window.partitionBy("station").orderBy("ts")
     lags = [F.lag("net", k).over(w).cast("double").alias(f"lag_{k}") for k in range(1, steps + 1)]
-    # Missing weather readings enter the model as 0.
-    covs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in covariates]
+    covs = [F.col(c).cast("double").alias(c) for c in covariates]
     return (dataset.select("station", "ts", "split", "net", *lags, *covs)
             .where(F.col(f"lag_{steps}").isNotNull()))
 
@@ -298,7 +297,13 @@ def lag_regression(dataset: DataFrame, covariates, model_path: str | None = None
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    rows = lag_features(dataset, covariates, steps)
+    # Missing readings count as the mean of the training hours. Lags of validation rows need few of the hours before.
+    means = dataset.where(F.col("split") == "train").agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in covariates]).first()
+    filled = dataset.select("station", "ts", "split", "net", *[F.coalesce(F.col(c).cast("double"), F.lit(means[c])).alias(c) for c in covariates])
+    trained = lag_features(filled.where(F.col("split") == "train"), covariates, steps)
+    first = dataset.where(F.col("split") == "validation").agg(F.min("ts")).first()[0]
+    before = F.col("ts").between(ntz_lit(first) - F.expr(f"interval {steps} hours"), ntz_lit(first)) if first else F.lit(False)
+    near = filled.where((F.col("split") == "validation") | before)
     feature_cols = [f"lag_{k}" for k in range(1, steps + 1)] + list(covariates)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_cols, outputCol="features", handleInvalid="keep"),
@@ -307,12 +312,12 @@ def lag_regression(dataset: DataFrame, covariates, model_path: str | None = None
     ])
     # The fit makes several passes (statistics, normal equations); keep the
     # windowed training rows rather than recomputing them for each pass.
-    train = rows.where(F.col("split") == "train").withColumn("label", F.col("net").cast("double")).persist()
+    train = trained.withColumn("label", F.col("net").cast("double")).persist()
     model = pipeline.fit(train)
     train.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
-    pred = model.transform(rows.where(F.col("split") == "validation"))
+    pred = model.transform(lag_features(near, covariates, steps).where(F.col("split") == "validation"))
     return pred.select("station", "ts", F.col("net").alias("actual"), "prediction")
 
 

@@ -34,14 +34,12 @@ def raw(ws: Workspace) -> DataFrame:
     return cov.raw_covariates(weather(ws), events(ws), ws.table("school_breaks"), ws.table("strike_days"))
 
 
-def fitted_scaling(ws: Workspace, refit: bool = False) -> dict:
-    """Scaling statistics saved by the covariate job; fitted and saved on first use only."""
-    if refit or not ws.has("covariate_scaling"):
-        write_table(cov.fit_minmax(weather(ws)), ws.path("covariate_scaling"))
-    return cov.collect_stats(ws.read("covariate_scaling"))
+COVARIATE_INPUTS = ("feed_responses", "holiday_sheet", "calendar_events", "school_breaks", "strike_days")
 
 
-COVARIATE_INPUTS = ("feed_responses", "holiday_sheet", "calendar_events", "school_breaks", "strike_days")
+def fitted_scaling(ws: Workspace) -> dict:
+    """Scaling statistics of the training hours, saved once for each version of the weather."""
+    return cov.collect_stats(ws.staged("weather_scaling", lambda: cov.fit_minmax(weather(ws)), COVARIATE_INPUTS))
 
 
 def encoded(ws: Workspace, stats: dict) -> DataFrame:
@@ -51,9 +49,7 @@ def encoded(ws: Workspace, stats: dict) -> DataFrame:
 
 def covariates(ws: Workspace) -> DataFrame:
     """Encoded covariates with the scaling fitted on the training hours."""
-    def build():
-        return encoded(ws, cov.collect_stats(cov.fit_minmax(weather(ws))))
-    return ws.staged("covariates", build, COVARIATE_INPUTS)
+    return ws.staged("covariates", lambda: encoded(ws, fitted_scaling(ws)), COVARIATE_INPUTS)
 
 
 def hourly_weather(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,8 +75,7 @@ def build_covariates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode the 23 covariates; saves the raw table and the fitted weather scaling."""
     ws = Workspace(spark, source_dir)
     write_table(raw(ws), ws.path("raw_covariates"))
-    stats = fitted_scaling(ws, refit=True)
-    return encoded(ws, stats)
+    return covariates(ws)
 
 
 def future_covariates(spark: SparkSession, source_dir: str, after: dt.datetime = FUTURE_FROM) -> DataFrame:

@@ -38,12 +38,27 @@ def trips(ws: Workspace) -> DataFrame:
     return ws.staged("trips", lambda: split_quarantine(listed_trips(ws))[0], TRIP_INPUTS)
 
 
+def _monthly(ws: Workspace, name: str, build) -> DataFrame:
+    """A stage table of hourly rows, stored by month so that range scans read only their months.
+
+    A range split by hour gives each task neighbouring months, and so few files.
+    """
+    def stored():
+        return build().withColumn("month", F.trunc(F.to_date("start_hour"), "month")).repartitionByRange("start_hour")
+
+    return ws.staged(name, stored, TRIP_INPUTS, partition_by="month")
+
+
+def od_by_month(ws: Workspace) -> DataFrame:
+    return _monthly(ws, "od_hourly", lambda: od_ops.od_hourly(trips(ws)))
+
+
 def od(ws: Workspace) -> DataFrame:
-    return ws.staged("od_hourly", lambda: od_ops.od_hourly(trips(ws)), TRIP_INPUTS)
+    return od_by_month(ws).select(*od_ops.OD_COLUMNS)
 
 
 def flow(ws: Workspace) -> DataFrame:
-    return ws.staged("net_flow", lambda: flow_ops.net_flow(od(ws)), TRIP_INPUTS)
+    return _monthly(ws, "net_flow", lambda: flow_ops.net_flow(od(ws))).select(*flow_ops.FLOW_COLUMNS)
 
 
 def ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,19 +90,13 @@ def load_trip_csvs(spark: SparkSession, root: str, manifest: DataFrame, folder:
 
 
 def build_od_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly OD counts, written partitioned by month and replaced on rerun."""
-    ws = Workspace(spark, source_dir)
-    out = od(ws).withColumn("month", F.trunc(F.to_date("start_hour"), "month"))
-    write_table(out, ws.path("od_hourly"), partition_by="month")
-    return ws.read("od_hourly").select(*od_ops.OD_COLUMNS)
+    """Hourly OD counts. The table is stored by month, once for each version of the trips."""
+    return od(Workspace(spark, source_dir))
 
 
 def build_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Long net-flow table (station slug, hour), written partitioned by month."""
-    ws = Workspace(spark, source_dir)
-    out = flow(ws).withColumn("month", F.trunc(F.to_date("start_hour"), "month"))
-    write_table(out, ws.path("net_flow"), partition_by="month")
-    return ws.read("net_flow").select(*flow_ops.FLOW_COLUMNS)
+    """Long net-flow table (station slug, hour), stored by month, once for each version of the trips."""
+    return flow(Workspace(spark, source_dir))
 
 
 def od_by_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,9 +137,14 @@ def ambiguous_station_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow_ops.ambiguous_station_names(od(Workspace(spark, source_dir)))
 
 
+def _range(ws: Workspace, min_date: str, max_date: str) -> DataFrame:
+    months = F.col("month").between(F.trunc(F.lit(min_date).cast("date"), "month"), F.lit(max_date).cast("date"))
+    return od_ops.scan_time_range(od_by_month(ws).where(months), min_date, max_date).select(*od_ops.OD_COLUMNS)
+
+
 def scan_time_range(spark: SparkSession, source_dir: str,
                     min_date: str = RANGE_MIN_DATE, max_date: str = RANGE_MAX_DATE) -> DataFrame:
-    return od_ops.scan_time_range(od(Workspace(spark, source_dir)), min_date, max_date)
+    return _range(Workspace(spark, source_dir), min_date, max_date)
 
 
 def reuse_range_extract(spark: SparkSession, source_dir: str, min_date: str = RANGE_MIN_DATE,
@@ -138,7 +152,7 @@ def reuse_range_extract(spark: SparkSession, source_dir: str, min_date: str = RA
     """The range extract, saved under a key of all its parameters and reused when complete."""
     ws = Workspace(spark, source_dir)
     return materialize(
-        spark, lambda: od_ops.scan_time_range(od(ws), min_date, max_date),
+        spark, lambda: _range(ws, min_date, max_date),
         ws.path("range_extracts"), refresh=refresh,
         source=ws.source_dir, table="od_hourly", min_date=min_date, max_date=max_date)
 
