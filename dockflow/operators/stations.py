@@ -142,3 +142,23 @@ def station_capacity_trend(snapshots: DataFrame) -> DataFrame:
                  F.avg("num_bikes").alias("mean_bikes"),
                  F.avg("num_ebikes").alias("mean_ebikes"),
                  F.avg(F.col("num_docks_reported") - F.col("num_docks")).alias("mean_unusable_docks")))
+
+
+def station_outages(log: DataFrame) -> DataFrame:
+    """Spells in which a station had no bikes (``empty``) or no free docks (``full``), and how long they lasted.
+
+    ``log`` has reading_id, logged_at, station_id, num_bikes and num_empty_docks. Of readings at the same time the one with the
+    largest id counts; a missing count is passed over. A spell ends with the next reading that has any, or is open.
+    """
+    latest = F.max(F.struct("reading_id", "num_bikes", "num_empty_docks")).alias("r")
+    readings = log.groupBy("station_id", "logged_at").agg(latest)
+    kinds = F.array(F.struct(F.lit("empty").alias("kind"), F.col("r.num_bikes").alias("count")),
+                    F.struct(F.lit("full").alias("kind"), F.col("r.num_empty_docks").alias("count")))
+    counts = readings.select("station_id", "logged_at", F.inline(kinds)).where(F.col("count").isNotNull())
+    w = Window.partitionBy("station_id", "kind").orderBy("logged_at")
+    # All readings of a spell have seen equally many others before them.
+    marked = counts.withColumn("spell", F.sum((F.col("count") != 0).cast("int")).over(w)).withColumn("next_at", F.lead("logged_at").over(w))
+    spells = (marked.where(F.col("count") == 0).groupBy("station_id", "kind", "spell")
+              .agg(F.min("logged_at").alias("started_at"), F.max_by("next_at", "logged_at").alias("ended_at"), F.count(F.lit(1)).alias("readings")))
+    minutes = F.expr("timestampdiff(MICROSECOND, started_at, ended_at)") / 60e6
+    return spells.select("station_id", "kind", "started_at", "ended_at", "readings", minutes.alias("minutes"))

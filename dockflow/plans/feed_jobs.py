@@ -113,3 +113,8 @@ def trip_time_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typical riding time between every pair of stations."""
     ws = Workspace(spark, source_dir)
     return ids.trip_time_matrix(ids.with_lasting_ids(trip_jobs.trips(ws), identities(ws)))
+
+
+def station_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spell in which a station had no bikes or no free docks."""
+    return st.station_outages(Workspace(spark, source_dir).table("status_log"))

@@ -8,7 +8,7 @@ import math
 import random
 import statistics
 
-from dockflow.operators import identities
+from dockflow.operators import identities, stations
 from dockflow.operators.forecast import bikes_docks_required
 from dockflow.operators.nearest import availability_advice, nearest_other
 from dockflow.sources.polls import latest_places
@@ -94,3 +94,13 @@ def test_daily_needs_follow_the_running_total(spark):
     rows = [("a", start + dt.timedelta(hours=i), x) for i, x in enumerate(flows)]
     found = bikes_docks_required(spark.createDataFrame(rows[::-1], "station string, ts timestamp_ntz, forecast double")).sort("date").collect()
     assert [tuple(r)[2:] for r in found] == [(2, 2.5, 0.0, -2.5), (4, 1.0, 3.0, -0.5)]
+
+
+def test_spells_without_bikes_or_docks(spark):
+    """Made-up log: a copy, a corrected reading, a missing count, and a spell that is still open."""
+    at = lambda minute: dt.datetime(2022, 7, 1, 8, minute)
+    log = [(1, at(0), "a", 0, 5), (1, at(0), "a", 0, 5), (2, at(10), "a", None, 0), (3, at(20), "a", 0, 3), (4, at(30), "a", 4, 3), (5, at(30), "a", 2, 0),
+           (6, at(45), "a", 0, 0), (7, at(0), "b", 1, 1)]
+    found = stations.station_outages(spark.createDataFrame(log[::-1], "reading_id long, logged_at timestamp_ntz, station_id string, num_bikes int, num_empty_docks int"))
+    assert sorted((tuple(r) for r in found.collect()), key=str) == sorted([
+        ("a", "empty", at(0), at(30), 2, 30.0), ("a", "empty", at(45), None, 1, None), ("a", "full", at(10), at(20), 1, 10.0), ("a", "full", at(30), None, 2, None)], key=str)
