@@ -7,20 +7,15 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lockdown periods; each excludes its first day and includes its last:
-# (start, end] as (year, month, day) pairs.
+# Lockdown periods; each excludes its first day and includes its last: (start, end].
 LOCKDOWNS = (
-    ((2020, 3, 24), (2020, 5, 28)),
-    ((2020, 11, 5), (2020, 12, 2)),
-    ((2021, 1, 4), (2021, 4, 12)),
+    (dt.date(2020, 3, 24), dt.date(2020, 5, 28)),
+    (dt.date(2020, 11, 5), dt.date(2020, 12, 2)),
+    (dt.date(2021, 1, 4), dt.date(2021, 4, 12)),
 )
 
 # The day a new rail line opened; the flag is set from this date on.
-RAIL_LINE_OPENED = (2022, 5, 24)
-
-
-def _date(parts) -> Column:
-    return F.lit(dt.date(*parts))
+RAIL_LINE_OPENED = dt.date(2022, 5, 24)
 
 
 def in_lockdown(date_col, periods=LOCKDOWNS) -> Column:
@@ -28,13 +23,13 @@ def in_lockdown(date_col, periods=LOCKDOWNS) -> Column:
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     cond = F.lit(False)
     for start, end in periods:
-        cond = cond | ((d > _date(start)) & (d <= _date(end)))
+        cond = cond | ((d > F.lit(start)) & (d <= F.lit(end)))
     return cond
 
 
 def rail_line_open(date_col, opened=RAIL_LINE_OPENED) -> Column:
     d = F.col(date_col) if isinstance(date_col, str) else date_col
-    return d >= _date(opened)
+    return d >= F.lit(opened)
 
 
 def calendar_parts(ts_col) -> dict[str, Column]:
