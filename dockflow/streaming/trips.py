@@ -1,7 +1,7 @@
 """Streams over landed trip extract files: hourly OD upserts and a rental-keyed trips table.
 
 Both keep a merge-on-read log: each micro-batch writes its own partition
-(partial OD counts, or the largest row per rental, of each extract), and readers
+(partial OD counts of each extract, or its trips), and readers
 fold the log with one aggregation. Folding is commutative, so the result does
 not depend on the order in which files land, and a late row for any hour is
 simply added to that hour's count.
@@ -53,28 +53,28 @@ def trip_merge_stream(spark: SparkSession, source: str, table: str, quarantine:
     rows = _trip_stream(spark, source, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        trips = harmonize_trips(batch).persist()
+        # Rows go to the log as they land: readers merge them by rental, and a merge here would shuffle every trip once more.
+        trips = harmonize_trips(batch)
         ok = F.col("rental_id").isNotNull() & F.col("start_ts").isNotNull()
-        write_batch(newest_per_rental(trips.where(ok), "source_file"), table, batch_id)
+        write_batch(trips.where(ok), table, batch_id)
         write_batch(trips.where(~ok), quarantine, batch_id)
-        trips.unpersist()
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     run_stream(writer, trigger or {"availableNow": True})
 
 
-def newest_per_rental(trips: DataFrame, *within: str) -> DataFrame:
+def newest_per_rental(trips: DataFrame) -> DataFrame:
     """One row per rental_id: the one whose source_file sorts last (by code point).
 
     Rows of one rental in one file can still differ (a re-sent row with a
     corrected duration, say); the largest row by the remaining columns in
-    schema order wins, so the choice never depends on arrival order. With
-    ``within``, one row per rental and value of these columns is kept.
+    schema order wins, so the choice never depends on arrival order. Most
+    rentals have one row, so rows are dealt by rental before they are sorted
+    and compared, not sorted on both sides of the shuffle.
     """
     rest = [c for c in TRIP_COLUMNS if c not in ("rental_id", "source_file")]
     best = F.max(F.struct("source_file", *rest))
-    groups = trips.groupBy("rental_id", *[F.col(c).alias(f"_{c}") for c in within])
-    return (groups.agg(best.alias("r"))
+    return (trips.repartition("rental_id").groupBy("rental_id").agg(best.alias("r"))
             .select("rental_id", *[F.col(f"r.{c}").alias(c) for c in TRIP_COLUMNS if c != "rental_id"])
             .select(*TRIP_COLUMNS))
 

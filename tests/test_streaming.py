@@ -124,3 +124,11 @@ def test_snapshot_log_is_merged_by_day_while_the_stream_goes_on(spark, small_dir
     unread = compaction.superseded(spark, table)
     read = read_snapshots(spark, table).inputFiles()
     assert any("batch_id=0" in f for f in unread) and not any(file.startswith("file://" + f.removeprefix("file:") + "/") for f in unread for file in read)
+
+
+def test_trips_are_sorted_once_to_merge_them(spark):
+    """Rentals seldom repeat, so sorting before the shuffle as well would only cost time and disk."""
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    plan = newest_per_rental(harmonize_trips(raw.union(spark.range(9).select(*[F.col("id").cast("string")] * len(RAW_COLUMNS)))))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange ") == 1 and text.count(" Sort [") == 1
