@@ -80,10 +80,8 @@ def load_trip_csvs(spark: SparkSession, root: str, manifest: DataFrame, folder:
 
     Rows whose start time does not parse go to the quarantine table beside it. A rerun replaces both.
     """
-    harmonized = harmonize_trips(listed_rows(read_csvs(spark, root), manifest))
-    # Text is parsed once; both tables come from the parsed rows.
-    write_table(harmonized.withColumn("readable", F.col("start_ts").isNotNull()), f"{folder}/parsed_trips", partition_by="readable")
-    good, bad = (spark.read.parquet(f"{folder}/parsed_trips").where(F.col("readable") == flag).select(*TRIP_COLUMNS) for flag in (True, False))
+    # The files are read once for each table: that costs less than storing all parsed rows between.
+    good, bad = split_quarantine(harmonize_trips(listed_rows(read_csvs(spark, root), manifest)))
     write_table(good, f"{folder}/trips")
     write_table(bad, f"{folder}/trips_quarantine")
     return spark.read.parquet(f"{folder}/trips")

@@ -112,6 +112,8 @@ def test_csv_fields_with_line_breaks_quotes_and_nameless_columns(spark, tmp_path
     rows = [(r.rental_id, r.duration_s, r.bike_id, r.origin, r.dest, r.source_file) for r in found.sort("rental_id").collect()]
     assert rows == [(1, 60.0, 7, 'Rose, "Old"\nLane ', "  Hill", "a.csv"), (2, None, None, None, 'He said "no"', "a.csv")]
     assert [r.rental_id for r in spark.read.parquet(str(tmp_path / "out/trips_quarantine")).collect()] == [3]
+    # Nothing is stored beside the two tables.
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"trips", "trips_quarantine"}
 
 
 def trip_columns():
