@@ -285,6 +285,28 @@ def test_fuzzy_passages_apart_and_overlapping_are_found(spark):
     assert (20, 120, 0, 100) in {(r.start, r.end, r.first_start, r.first_end) for r in found if (r.doc_id, r.first_doc_id) == (3, 3)}
 
 
+def test_passages_with_changed_words_are_found(spark):
+    """Made-up documents in pairs that share 60 words, of which one in 20 or one in 10 is changed, evenly or at random."""
+    draw, held, kinds = random.Random(6), [], 4
+    for i in range(240):
+        passage, step = made_up_words(1000 + i, 60), 20 if i % 2 else 10
+        places = set(range(step // 2, 60, step) if i % kinds < 2 else draw.sample(range(60), 60 // step))
+        changed = [f"new{p}" if p in places else w for p, w in enumerate(passage)]
+        held += [(i, made_up_words(2000 + i, 40) + passage + made_up_words(3000 + i, 40)), (1000 + i, made_up_words(4000 + i, 30) + changed + made_up_words(5000 + i, 50))]
+    found = fuzzy_passages.find_shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in held], "doc_id long, text string")).collect()
+    assert all(r.shared >= 0.8 * max(r.end - r.start, r.first_end - r.first_start) and r.end - r.start >= 50 for r in found)
+    pairs = {r.first_doc_id for r in found if r.doc_id == r.first_doc_id + 1000 and r.start < 45 and r.end > 75}
+    recall = [sum(i % kinds == kind for i in pairs) / 60 for kind in range(kinds)]
+    assert min(recall) >= 0.9, recall
+
+
+def test_words_are_not_aligned_with_themselves():
+    """A made-up text in which only seven words stand twice, eight words apart."""
+    twice = made_up_words(90, 7)
+    words = [hash(w) for w in [*made_up_words(91, 60), *twice, "between", *twice, *made_up_words(92, 60)]]
+    assert list(fuzzy_passages.aligned_passages(words, words, [(68, 75, 60, 67)], 0)) == []
+
+
 def test_common_words_equal_the_textbook_table():
     draw = random.Random(5)
     for _ in range(50):
