@@ -17,29 +17,30 @@ FLOW_COLUMNS = ("station", "start_hour", "departures", "arrivals", "net")
 
 
 def _sides(od: DataFrame) -> DataFrame:
-    """Both legs of every OD row: (side, raw_name, station, start_hour, trips)."""
+    """Both legs of every OD row: (side, raw_name, start_hour, trips)."""
     legs = F.array(
         F.struct(F.lit("origin").alias("side"), F.col("origin").alias("raw_name"),
                  F.col("start_hour"), F.col("trips")),
         F.struct(F.lit("dest").alias("side"), F.col("dest").alias("raw_name"),
                  F.col("start_hour"), F.col("trips")),
     )
-    return (od.select(F.inline(legs))
-            .where(F.col("raw_name").isNotNull())
-            .withColumn("station", station_slug("raw_name")))
+    return od.select(F.inline(legs)).where(F.col("raw_name").isNotNull())
+
+
+def station_names(od: DataFrame) -> DataFrame:
+    """(side, raw_name, station): every raw name once for each side, with its slug."""
+    return _sides(od).select("side", "raw_name").distinct().withColumn("station", station_slug("raw_name"))
 
 
 def shared_slugs(od: DataFrame) -> DataFrame:
     """(side, station, names) for slugs reached by two or more raw names on that side."""
-    return (_sides(od).groupBy("side", "station")
-            .agg(F.count_distinct("raw_name").alias("names"))
-            .where(F.col("names") >= 2))
+    return station_names(od).groupBy("side", "station").agg(F.count(F.lit(1)).alias("names")).where(F.col("names") >= 2)
 
 
 def ambiguous_station_names(od: DataFrame) -> DataFrame:
     """Raw names whose slug is shared with another raw name on the same side."""
-    per_name = (_sides(od).groupBy("side", "raw_name", "station")
-                .agg(F.sum("trips").cast("bigint").alias("trips")))
+    per_name = (_sides(od).groupBy("side", "raw_name").agg(F.sum("trips").cast("bigint").alias("trips"))
+                .withColumn("station", station_slug("raw_name")))
     shared = shared_slugs(od)
     return (per_name.join(F.broadcast(shared), ["side", "station"])
             .select("side", "raw_name", F.col("station").alias("slug"),
@@ -51,14 +52,16 @@ def net_flow(od: DataFrame, on_collision: str = "drop") -> DataFrame:
 
     ``on_collision="drop"`` removes, side by side, every slug reached by two
     or more distinct raw names; ``"merge"`` keeps them and adds their counts.
-    The shared-slug list is one row per station name, so it is broadcast.
+    Slugs are made once for each station name, not for each OD row; that list
+    has one row per name and side, so it is broadcast.
     """
-    legs = _sides(od)
+    names = station_names(od)
     if on_collision == "drop":
-        legs = legs.join(F.broadcast(shared_slugs(od).select("side", "station")),
-                         ["side", "station"], "left_anti")
+        names = (names.groupBy("side", "station").agg(F.min("raw_name").alias("raw_name"), F.count(F.lit(1)).alias("names"))
+                 .where(F.col("names") == 1))
     elif on_collision != "merge":
         raise ValueError("on_collision must be 'drop' or 'merge'")
+    legs = _sides(od).join(F.broadcast(names.select("side", "raw_name", "station")), ["side", "raw_name"])
     is_dep = F.col("side") == "origin"
     out = (legs.groupBy("station", "start_hour")
            .agg(F.sum(F.when(is_dep, F.col("trips")).otherwise(0)).cast("bigint").alias("departures"),

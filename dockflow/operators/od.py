@@ -13,17 +13,21 @@ from dockflow.operators.transforms import drop_incomplete, exclude_stations, fil
 OD_COLUMNS = ("start_hour", "origin", "dest", "trips")
 
 
-def od_hourly(trips: DataFrame, *within: str) -> DataFrame:
+def od_hourly(trips: DataFrame, *within: str, by_time: bool = False) -> DataFrame:
     """Trips per start hour and station pair, and per value of the columns ``within``.
 
     Pairs with a null origin or destination are left out. ``trips`` counts
     the trips with a known duration, so a pair can have 0. Counts are 64-bit.
-    Partial aggregation runs before the shuffle, so a hub station that starts
-    a large share of all trips is reduced map-side first.
+    Few trips share their hour and pair, so counting before the shuffle would
+    hold nearly all of a task's trips in memory for little gain: trips are
+    dealt first, and counted where they arrive. ``by_time`` deals neighbouring
+    hours together, for tables stored by time; that reads ``trips`` twice.
     """
-    return (trips.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-            .groupBy(*within, hour_floor("start_ts").alias("start_hour"), "origin", "dest")
-            .agg(F.count("duration_s").alias("trips")))
+    keys = ("start_hour", "origin", "dest")
+    rides = (trips.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+             .select(*within, hour_floor("start_ts").alias("start_hour"), "origin", "dest", F.col("duration_s").isNotNull().alias("timed")))
+    dealt = rides.repartitionByRange(*keys) if by_time else rides.repartition(*keys)
+    return dealt.groupBy(*within, *keys).agg(F.count_if("timed").alias("trips"))
 
 
 def ordinary_summer_trips(trips: DataFrame, workshops: tuple[str, ...], max_s: float = 3600.0) -> DataFrame:

@@ -41,16 +41,13 @@ def trips(ws: Workspace) -> DataFrame:
 def _monthly(ws: Workspace, name: str, build) -> DataFrame:
     """A stage table of hourly rows, stored by month so that range scans read only their months.
 
-    A range split by hour gives each task neighbouring months, and so few files.
+    ``build()`` returns rows that are range-split by hour: each task then has neighbouring months, and so few files.
     """
-    def stored():
-        return build().withColumn("month", F.trunc(F.to_date("start_hour"), "month")).repartitionByRange("start_hour")
-
-    return ws.staged(name, stored, TRIP_INPUTS, partition_by="month")
+    return ws.staged(name, lambda: build().withColumn("month", F.trunc(F.to_date("start_hour"), "month")), TRIP_INPUTS, partition_by="month")
 
 
 def od_by_month(ws: Workspace) -> DataFrame:
-    return _monthly(ws, "od_hourly", lambda: od_ops.od_hourly(trips(ws)))
+    return _monthly(ws, "od_hourly", lambda: od_ops.od_hourly(trips(ws), by_time=True))
 
 
 def od(ws: Workspace) -> DataFrame:
@@ -58,7 +55,7 @@ def od(ws: Workspace) -> DataFrame:
 
 
 def flow(ws: Workspace) -> DataFrame:
-    return _monthly(ws, "net_flow", lambda: flow_ops.net_flow(od(ws))).select(*flow_ops.FLOW_COLUMNS)
+    return _monthly(ws, "net_flow", lambda: flow_ops.net_flow(od(ws)).repartitionByRange("start_hour")).select(*flow_ops.FLOW_COLUMNS)
 
 
 def ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -77,3 +77,20 @@ def test_scan_keeps_only_midnight_of_last_day(spark):
                                "start_hour timestamp_ntz, origin string, dest string, trips long")
     kept = sorted(r.start_hour for r in scan_time_range(od, "2022-12-31", "2023-01-01").collect())
     assert kept == [T(2022, 12, 31, 23, 0), T(2023, 1, 1, 0, 0)]
+
+
+def test_trips_are_shuffled_once_to_count_them_by_hour(spark):
+    """The hourly table is stored by time, so trips are dealt by time before they are counted, not again after."""
+    one = trips(spark, [(T(2021, 5, 1, 9, m), "A", "B", 60.0) for m in range(9)])
+    od = od_hourly(one, by_time=True)
+    text = od._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange ") == 1 and "Exchange rangepartitioning" in text
+    assert [r.trips for r in od.collect()] == [9]
+
+
+def test_slugs_are_made_once_for_each_name(spark):
+    """Slugs cost more than all else in net flow, and there are far fewer names than OD rows."""
+    rows = [(T(2021, 5, 1, h, 0), "A", "B", 60.0) for h in range(20)]
+    plan = net_flow(od_hourly(trips(spark, rows)))._jdf.queryExecution().optimizedPlan().toString()
+    made = [line for line in plan.splitlines() if "translate(" in line]
+    assert len(made) == 1 and "Aggregate [side" in made[0]
