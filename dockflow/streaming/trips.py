@@ -20,11 +20,13 @@ from dockflow.sources.trips import RAW_SCHEMA, TRIP_COLUMNS, harmonize_trips, li
 from dockflow.streaming.sinks import read_batches, run_stream, write_batch
 
 
+# Bytes of landed files that one micro-batch takes: a long backlog then needs more batches, not larger tasks.
+BATCH_SIZE = 256 * 1024 ** 2
+
+
 def _trip_stream(spark: SparkSession, source: str, max_files_per_trigger):
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {"maxBytesPerTrigger": BATCH_SIZE}
+    return spark.readStream.schema(RAW_SCHEMA).options(**limit).parquet(source)
 
 
 def od_upsert_stream(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -8,6 +8,7 @@ from dockflow.operators.od import od_hourly
 from dockflow.sources.polls import POLL_SCHEMA, SNAPSHOT_COLUMNS, batch_snapshots
 from dockflow.sources.trips import RAW_COLUMNS, harmonize_trips, listed_rows
 from dockflow.streaming import compaction
+from dockflow.streaming import trips as trip_streams
 from dockflow.streaming.station_status import compact_snapshots, read_snapshots, station_status_stream
 from dockflow.streaming.trips import (newest_per_rental, od_upsert_stream, read_merged_trips, read_od,
                                       trip_merge_stream)
@@ -126,6 +127,21 @@ def test_snapshot_log_is_merged_by_day_while_the_stream_goes_on(spark, small_dir
     assert any("batch_id=0" in f for f in unread) and not any(file.startswith("file://" + f.removeprefix("file:") + "/") for f in unread for file in read)
 
 
+def test_a_long_backlog_is_read_in_bounded_batches(spark, small_dir, scratch_dir, monkeypatch):
+    """A task's memory must not grow with the number of files that landed since the last run."""
+    landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "od")
+    os.makedirs(landing)
+    raw = spark.read.parquet(f"{small_dir}/trip_records.parquet")
+    for i in range(4):
+        land(raw.where(F.abs(F.hash("source_file")) % 4 == i), landing, f"f{i}")
+    monkeypatch.setattr(trip_streams, "BATCH_SIZE", 1)
+    od_upsert_stream(spark, landing, table, os.path.join(scratch_dir, "ckpt"))
+    assert sum(name.startswith("batch_id=") for name in os.listdir(table)) == 4
+    manifest = spark.read.parquet(f"{small_dir}/file_manifest.parquet")
+    batch = od_hourly(harmonize_trips(listed_rows(raw, manifest)).where(F.col("start_ts").isNotNull()))
+    assert_same_rows(read_od(spark, table, manifest).toPandas(), batch.toPandas())
+
+
 def test_trips_are_sorted_once_to_merge_them(spark):
     """Rentals seldom repeat, so sorting before the shuffle as well would only cost time and disk."""
     raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
