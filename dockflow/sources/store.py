@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+# Files that a writing task keeps open, one per partition value; beyond that it sorts the rest of its rows.
+OPEN_FILES = 60
+
+
+@contextmanager
+def _many_open_files(spark: SparkSession):
+    """Let tasks write to several partitions at once, so that they needn't hold and sort all their rows first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
                 sort_within=None) -> None:
     """Write Parquet, replacing (``overwrite``) or adding to (``append``) the table."""
@@ -39,7 +56,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    w.parquet(path)
+    with _many_open_files(df.sparkSession):
+        w.parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

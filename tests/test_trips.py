@@ -3,8 +3,10 @@
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import DataFrameWriter
 
 from dockflow.operators.profile import exact_quantiles, trip_quality_report
+from dockflow.sources.store import write_table
 from dockflow.sources.trips import RAW_COLUMNS, RAW_SCHEMA, harmonize_trips, listed_rows, split_quarantine
 
 
@@ -77,3 +79,18 @@ def test_exact_quantiles_of_repeated_values(spark):
     got = exact_quantiles(df, "v", (0.0, 0.05, 0.5, 0.951, 1.0))
     for p, q in got.items():
         assert abs(q - np.quantile(values, p)) < 1e-9
+
+
+def test_partitioned_writes_need_no_sort(spark, scratch_dir, monkeypatch):
+    """Tasks keep a file open for each month instead of holding and sorting all their rows."""
+    name, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        seen.append(int(spark.conf.get(name)))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(name)
+    write_table(spark.range(100).selectExpr("id", "id % 70 as month"), scratch_dir + "/t", partition_by="month")
+    assert seen[0] > 12 and spark.conf.get(name) == before
+    assert spark.read.parquet(scratch_dir + "/t").groupBy("month").count().count() == 70
