@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,15 +19,17 @@ QUALITY_RULES = (
 def trip_quality_report(trips: DataFrame, long_s: float = 3600.0) -> DataFrame:
     """Rows breaking each validation rule, per source file (rules with 0 rows omitted).
 
-    Equal rows are counted before they are shuffled. A rental repeated from an
-    earlier file is found by the earliest file of its id; only ids seen in two
-    files or more are joined back, and rows without an id not at all.
+    Rows are dealt once, by rental or, without an id, by their content, so that
+    equal rows and the files of a rental meet in one task. There they are sorted
+    once, by file first: a rental's first row has its earliest file, and equal
+    rows are neighbours. The sort can spill, so no task must hold its rows in memory.
     """
-    counted = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_rows"))
-    files = (trips.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
-             .agg(F.min("source_file").alias("_first_file"), F.max("source_file").alias("_last_file"))
-             .where(F.col("_first_file") < F.col("_last_file")).drop("_last_file"))
-    flagged = counted.join(files, "rental_id", "left")
+    dealt = trips.withColumn("_deal", F.coalesce("rental_id", F.xxhash64(*trips.columns))).repartition("_deal")
+    content = ["source_file", *(c for c in trips.columns if c not in ("rental_id", "source_file"))]
+    in_order = Window.partitionBy("_deal", "rental_id").orderBy(*content)
+    # Equal rows share the rank of the first of them.
+    copy = F.row_number().over(in_order) > F.rank().over(in_order)
+    flagged = dealt.select("*", F.first("source_file", ignorenulls=True).over(in_order).alias("_first_file"), copy.alias("_copy"))
     d = F.col("duration_s")
     rules = {
         "missing_start_ts": F.col("start_ts").isNull(),
@@ -36,17 +38,15 @@ def trip_quality_report(trips: DataFrame, long_s: float = 3600.0) -> DataFrame:
         "nonpositive_duration": F.coalesce(d <= F.lit(0.0), F.lit(False)),
         "missing_origin": F.col("origin").isNull(),
         "missing_dest": F.col("dest").isNull(),
-        "duplicate_row": F.col("_rows") > 1,
+        "duplicate_row": F.col("_copy"),
         "repeated_rental": F.coalesce(F.col("rental_id").isNotNull()
                                       & (F.col("_first_file") < F.col("source_file")), F.lit(False)),
     }
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]),
         lambda x: x.isNotNull())
-    # Of equal rows, the first is no duplicate.
-    rows = F.col("_rows") - F.when(F.col("rule") == "duplicate_row", 1).otherwise(0)
-    return (flagged.select("source_file", "_rows", F.explode(broken).alias("rule"))
-            .groupBy("source_file", "rule").agg(F.sum(rows).alias("rows")))
+    return (flagged.select("source_file", F.explode(broken).alias("rule"))
+            .groupBy("source_file", "rule").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def trip_distinct_counts(trips: DataFrame) -> DataFrame:

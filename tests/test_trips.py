@@ -64,6 +64,17 @@ def test_quality_rules(spark):
     assert ("usage-stats/1A.csv", "repeated_rental") not in report
 
 
+def test_quality_report_holds_no_rows_before_they_are_dealt(spark):
+    """Nearly all rows differ, so counting equal ones before the shuffle would fill a task's memory; one shuffle and one sort do."""
+    lost = {k: v for k, v in ROWS[0].items() if k != "rental_id"}
+    rows = spark.createDataFrame([tuple(r.get(c) for c in RAW_COLUMNS) for r in (lost, lost, lost, dict(lost, duration="301"))], RAW_SCHEMA)
+    report = trip_quality_report(harmonize_trips(rows))
+    assert {(r.rule, r.rows) for r in report.collect()} == {("duplicate_row", 2)}
+    text = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in text and text.count("Aggregate") == 1 and text.count("RepartitionByExpression") == 1
+    assert report._jdf.queryExecution().sparkPlan().toString().count("Window") == 1
+
+
 def test_exact_quantiles_match_numpy(spark):
     values = [float(v) for v in np.random.default_rng(3).integers(0, 50, 997)] + [None] * 3
     df = spark.createDataFrame([(v,) for v in values], "v double")
