@@ -93,7 +93,7 @@ def availability_advice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def identities(ws: Workspace) -> DataFrame:
-    return ws.staged("station_identities", lambda: ids.link_station_identities(trip_jobs.trips(ws), latest_places(ws.table("station_polls"))),
+    return ws.staged("station_identities", lambda: ids.link_station_identities(trip_jobs.parsed_trips(ws), latest_places(ws.table("station_polls"))),
                      (*trip_jobs.TRIP_INPUTS, "station_polls"))
 
 

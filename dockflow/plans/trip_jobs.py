@@ -33,9 +33,14 @@ def listed_trips(ws: Workspace) -> DataFrame:
 TRIP_INPUTS = ("trip_records", "file_manifest")
 
 
+def parsed_trips(ws: Workspace) -> DataFrame:
+    """The rows of the trips table, read from the extracts: for jobs that need few columns once."""
+    return split_quarantine(listed_trips(ws))[0]
+
+
 def trips(ws: Workspace) -> DataFrame:
     """The trips table: listed rows whose start time parses."""
-    return ws.staged("trips", lambda: split_quarantine(listed_trips(ws))[0], TRIP_INPUTS)
+    return ws.staged("trips", lambda: parsed_trips(ws), TRIP_INPUTS)
 
 
 def _monthly(ws: Workspace, name: str, build) -> DataFrame:

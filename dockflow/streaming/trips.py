@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators.od import OD_COLUMNS, od_hourly
+from dockflow.operators.text_numbers import numbered_texts, to_numbers, to_texts
 from dockflow.sources.trips import RAW_SCHEMA, TRIP_COLUMNS, harmonize_trips, listed_rows
 from dockflow.streaming.sinks import read_batches, run_stream, write_batch
 
@@ -82,5 +83,10 @@ def newest_per_rental(trips: DataFrame) -> DataFrame:
 
 
 def read_merged_trips(spark: SparkSession, table: str, manifest: DataFrame) -> DataFrame:
-    """The trips table: one row per rental over all listed extracts."""
-    return newest_per_rental(listed_rows(read_batches(spark, table), manifest))
+    """The trips table: one row per rental over all listed extracts.
+
+    Rows are shuffled and compared with numbers for their station and file names, which sort alike.
+    """
+    rows, named = listed_rows(read_batches(spark, table), manifest), ("source_file", "origin", "dest")
+    texts = numbered_texts(rows, *named)
+    return to_texts(newest_per_rental(to_numbers(rows, texts, *named)), texts, *named).select(*TRIP_COLUMNS)
