@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.timeparse import hour_floor, ntz_lit
+from dockflow.operators.text_numbers import numbered_texts, to_numbers, to_texts
 from dockflow.operators.transforms import drop_incomplete, exclude_stations, filter_duration
 
 OD_COLUMNS = ("start_hour", "origin", "dest", "trips")
@@ -30,6 +31,13 @@ def od_hourly(trips: DataFrame, *within: str, by_time: bool = False) -> DataFram
     return dealt.groupBy(*within, *keys).agg(F.count_if("timed").alias("trips"))
 
 
+def od_hourly_by_time(trips: DataFrame) -> DataFrame:
+    """:func:`od_hourly` for tables stored by time. Trips are shuffled with numbers for their station names."""
+    names = numbered_texts(trips, "origin", "dest")
+    counts = od_hourly(to_numbers(trips, names, "origin", "dest"), by_time=True)
+    return to_texts(counts, names, "origin", "dest").select(*OD_COLUMNS)
+
+
 def ordinary_summer_trips(trips: DataFrame, workshops: tuple[str, ...], max_s: float = 3600.0) -> DataFrame:
     """Complete trips of any summer (21 June to 23 September) under ``max_s`` seconds that don't end at a workshop."""
     day = F.month("start_ts") * 100 + F.dayofmonth("start_ts")

@@ -52,7 +52,7 @@ def _monthly(ws: Workspace, name: str, build) -> DataFrame:
 
 
 def od_by_month(ws: Workspace) -> DataFrame:
-    return _monthly(ws, "od_hourly", lambda: od_ops.od_hourly(trips(ws), by_time=True))
+    return _monthly(ws, "od_hourly", lambda: od_ops.od_hourly_by_time(trips(ws)))
 
 
 def od(ws: Workspace) -> DataFrame:

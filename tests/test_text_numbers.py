@@ -1,7 +1,9 @@
 """Station and file names travel through shuffles of trips as numbers."""
 
+import datetime as dt
 import os
 
+from dockflow.operators import od
 from dockflow.operators.text_numbers import numbered_texts, to_numbers, to_texts
 from dockflow.plans import feed_jobs, stream_jobs
 from dockflow.plans.workspace import Workspace
@@ -19,6 +21,17 @@ def test_numbers_sort_like_their_texts_and_lead_back_to_them(spark):
     assert_same_rows(to_texts(numbered, texts, "x", "y").toPandas(), df.toPandas())
 
 
+def test_trips_are_counted_by_time_without_their_names(spark, monkeypatch):
+    seen, count = [], od.od_hourly
+    monkeypatch.setattr(od, "od_hourly", lambda trips, **how: seen.append(dict(trips.dtypes)) or count(trips, **how))
+    at = dt.datetime(2021, 5, 1, 9, 30)
+    rows = [(at, "A", "B", 60.0), (at, "A", "B", None), (at, "B", "A", None), (at, None, "A", 60.0), (at, "A", None, 60.0)]
+    trips = spark.createDataFrame(rows, "start_ts timestamp_ntz, origin string, dest string, duration_s double")
+    found = od.od_hourly_by_time(trips)
+    assert seen[0]["origin"] == seen[0]["dest"] == "int"
+    assert sorted((r.origin, r.dest, r.trips) for r in found.collect()) == [("A", "B", 1), ("B", "A", 0)]
+
+
 def test_moved_bikes_need_neither_stored_trips_nor_shuffled_names(spark, small_dir, tmp_path, monkeypatch):
     for name in os.listdir(small_dir):
         os.symlink(f"{small_dir}/{name}", tmp_path / name)
